@@ -10,12 +10,25 @@ what they wrote.  The DataFrame-level building blocks live in ``plans``,
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.plans import models
+from meteospark.operators import audit as A
+from meteospark.operators import quality as Q
+from meteospark.operators import store as ST
+from meteospark.operators.dedup import latest_by_key as dedup
+from meteospark.plans import jobs, models, reports
+from meteospark.session import new_work_dir
+from meteospark.sources import payloads as P
+from meteospark.sources import requests as RQ
+from meteospark.sources.schemas import AUDIT_COLUMNS, OBSERVATION_COLUMNS
 from meteospark.sources.tables import read_table
 
+DEFAULT_AS_OF_DATE = dt.date(2024, 8, 1)
+DEFAULT_AS_OF_TS = dt.datetime(2024, 8, 1, 6, 30, 0)
+DEFAULT_BACKFILL = (dt.date(2024, 5, 1), dt.date(2024, 7, 31))
+
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
@@ -30,8 +43,6 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of every (city, recorded_at) in the analytic store."""
-    from meteospark.operators.dedup import latest_by_key as dedup
-
     return dedup(_observations(spark, root))
 
 
@@ -70,5 +81,213 @@ def severity_null_as_false(spark: SparkSession, root: str) -> DataFrame:
     return models.severity_null_as_false(_daily(spark, root))
 
 
-DEFAULT_AS_OF_DATE = dt.date(2024, 8, 1)
-DEFAULT_AS_OF_TS = dt.datetime(2024, 8, 1, 6, 30, 0)
+# --- reports ---------------------------------------------------------------------
+
+
+def code_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows and cities per weather code, with its label."""
+    return reports.code_label_counts(staging(spark, root))
+
+
+def condition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """First 20 (city, label) hourly counts by city, then count descending."""
+    return reports.condition_counts(staging(spark, root))
+
+
+def latest_days(spark: SparkSession, root: str) -> DataFrame:
+    """First 10 daily rows by city, newest date first."""
+    return reports.latest_days(_daily(spark, root))
+
+
+def check_freshness(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS) -> DataFrame:
+    """Age of the newest ingest time in the analytic store at ``as_of``."""
+    return Q.freshness(_observations(spark, root), as_of)
+
+
+def version_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: stored hours with several versions and exact repeats."""
+    return reports.version_stats(_observations(spark, root))
+
+
+def store_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose first audit value differs from the newest analytic version."""
+    return reports.store_divergence(read_table(spark, root, "audit_rows"), dedup(_observations(spark, root)))
+
+
+def incomplete_days(spark: SparkSession, root: str) -> DataFrame:
+    """City-days with fewer than 24 hourly records."""
+    return reports.incomplete_days(_daily(spark, root))
+
+
+def city_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose stored rows disagree on country or position."""
+    return reports.city_identity_conflicts(_observations(spark, root), read_table(spark, root, "locations"))
+
+
+def severity_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Extreme days per city and level, with the days each flag fired."""
+    return reports.severity_level_counts(extreme_events(spark, root))
+
+
+def repeated_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses fetched more than once with identical bodies."""
+    return reports.repeated_responses(read_table(spark, root, "api_payloads"))
+
+
+def approx_dominant_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Dominant condition per city-day from a frequent-items sketch."""
+    return reports.approx_dominant_weather(staging(spark, root))
+
+
+def layer_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and date ranges per city in the audit store, raw store and daily mart."""
+    return reports.layer_validation(read_table(spark, root, "audit_rows"), _observations(spark, root), _daily(spark, root))
+
+
+# --- requests and payloads --------------------------------------------------------
+
+
+def location_list(spark: SparkSession, root: str) -> DataFrame:
+    """Configured places to fetch."""
+    return RQ.location_list(read_table(spark, root, "locations"))
+
+
+def plan_requests(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """One rolling-window request per active place."""
+    return RQ.plan_requests(read_table(spark, root, "locations"), as_of)
+
+
+def backfill_requests(spark: SparkSession, root: str, start: dt.date = DEFAULT_BACKFILL[0], end: dt.date = DEFAULT_BACKFILL[1]) -> DataFrame:
+    """Per-month backfill requests per active place."""
+    return RQ.backfill_requests(read_table(spark, root, "locations"), start, end)
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return P.classify(read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"))
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return P.parse_payloads(_classified(spark, root))
+
+
+def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rows of every accepted response."""
+    return _parsed(spark, root)
+
+
+def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Refused responses with their reason, written to a quarantine folder."""
+    path = os.path.join(new_work_dir(spark, "quarantine"), "payloads")
+    P.quarantine_rows(_classified(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("payload_id", "location_id", "reason", "http_status", "error")
+
+
+def conform_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows that fit the audit schema."""
+    return A.conform_audit(_parsed(spark, root))
+
+
+def audit_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows the audit schema refuses, with reason and column."""
+    return A.audit_rejects(_parsed(spark, root))
+
+
+# --- stores and jobs --------------------------------------------------------------
+
+
+def _stores(spark: SparkSession, root: str, work: str) -> tuple[ST.Store, ST.Store]:
+    audit = ST.audit_store(spark, os.path.join(work, "audit_store"), read_table(spark, root, "audit_rows"))
+    analytic = ST.analytic_store(spark, os.path.join(work, "analytic_store"), _observations(spark, root))
+    return audit, analytic
+
+
+def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """New audit rows of the run's batch, appended to the audit store."""
+    work = new_work_dir(spark, "insert_if_absent")
+    audit, _ = _stores(spark, root, work)
+    existing = audit.read()
+    rows = A.insert_if_absent(existing, A.conform_audit(_parsed(spark, root)))
+    path = os.path.join(work, "new_rows")
+    rows.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    audit.ensure().append(written)
+    return written.select(*AUDIT_COLUMNS)
+
+
+def append_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The analytic store after appending the run's parsed batch."""
+    work = new_work_dir(spark, "append_observations")
+    _, analytic = _stores(spark, root, work)
+    return ST.append_observations(analytic, _parsed(spark, root))
+
+
+def restore_analytic_from_audit(spark: SparkSession, root: str) -> DataFrame:
+    """An analytic store rebuilt from the audit store, in month folders."""
+    work = new_work_dir(spark, "restore")
+    store = ST.analytic_store(spark, os.path.join(work, "analytic_store")).ensure()
+    store.append(ST.restore_from_audit(read_table(spark, root, "audit_rows")))
+    return store.read()
+
+
+def ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per-place report of one ingest run into both stores."""
+    work = new_work_dir(spark, "ingest_run")
+    audit, analytic = _stores(spark, root, work)
+    return jobs.ingest_run(
+        read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
+        audit, analytic, os.path.join(work, "run1"),
+    )
+
+
+def ingest_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """The audit store after ingesting the same batch twice."""
+    work = new_work_dir(spark, "ingest_rerun")
+    audit, analytic = _stores(spark, root, work)
+    payloads = read_table(spark, root, "api_payloads")
+    locations = read_table(spark, root, "locations")
+    jobs.ingest_run(payloads, locations, audit, analytic, os.path.join(work, "run1"))
+    jobs.ingest_run(payloads, locations, audit, analytic, os.path.join(work, "run2"))
+    return audit.read().select(*AUDIT_COLUMNS)
+
+
+def transform_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish staging and the marts; rows per published model."""
+    work = new_work_dir(spark, "transform_run")
+    return jobs.transform_report(jobs.publish_models(_observations(spark, root), work))
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The 22 declared checks over freshly published models."""
+    work = new_work_dir(spark, "check_suite")
+    return jobs.check_suite(jobs.publish_models(_observations(spark, root), work))
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS) -> DataFrame:
+    """Ingest, transform and check: the check report with the freshness row."""
+    work = new_work_dir(spark, "daily_refresh")
+    audit, analytic = _stores(spark, root, work)
+    return jobs.daily_refresh(
+        read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
+        audit, analytic, as_of, work,
+    )
+
+
+def compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The analytic store after month-by-month compaction.
+
+    The stored table is first loaded into a month-partitioned store folder, which the
+    compaction then rewrites in place.
+    """
+    work = new_work_dir(spark, "compaction")
+    store = ST.analytic_store(spark, os.path.join(work, "analytic_store")).ensure()
+    store.append(_observations(spark, root))
+    return ST.compact(store, os.path.join(work, "compaction_copies"))
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily mart after the run's batch, recomputing only the touched months."""
+    work = new_work_dir(spark, "incremental_refresh")
+    _, analytic = _stores(spark, root, work)
+    daily_path = os.path.join(work, jobs.DAILY_TABLE)
+    jobs.build_daily_mart(_observations(spark, root), daily_path)
+    return jobs.incremental_refresh(analytic.ensure(), _parsed(spark, root).select(*OBSERVATION_COLUMNS), daily_path)
