@@ -22,7 +22,7 @@ from meteospark.plans import jobs, models, reports
 from meteospark.session import new_work_dir
 from meteospark.sources import payloads as P
 from meteospark.sources import requests as RQ
-from meteospark.sources.schemas import AUDIT_COLUMNS, OBSERVATION_COLUMNS
+from meteospark.sources.schemas import API_PAYLOADS, AUDIT_COLUMNS, OBSERVATION_COLUMNS, OBSERVATIONS
 from meteospark.sources.tables import read_table
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 8, 1)
@@ -291,3 +291,49 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     daily_path = os.path.join(work, jobs.DAILY_TABLE)
     jobs.build_daily_mart(_observations(spark, root), daily_path)
     return jobs.incremental_refresh(analytic.ensure(), _parsed(spark, root).select(*OBSERVATION_COLUMNS), daily_path)
+
+
+# --- streaming --------------------------------------------------------------------
+
+
+def _live_observations(spark: SparkSession, root: str, name: str):
+    from meteospark.streaming.live import LiveObservations, stream_table
+
+    live = LiveObservations(spark, new_work_dir(spark, name))
+    live.run(stream_table(spark, root, "observations", OBSERVATIONS, max_files_per_trigger=1))
+    return live
+
+
+def stream_latest_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of every city-hour, maintained while observation rows stream in."""
+    return _live_observations(spark, root, "stream_latest").latest_view()
+
+
+def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summary kept current while observation rows stream in."""
+    return _live_observations(spark, root, "stream_daily").daily_view()
+
+
+def stream_extreme_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Extreme-weather day alerts raised and revised while observations stream in."""
+    return _live_observations(spark, root, "stream_alerts").alerts_view()
+
+
+def stream_city_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per city newest ingest time, newest hour and row count, kept current from a stream."""
+    from meteospark.streaming.live import LiveCityFreshness, stream_table
+
+    live = LiveCityFreshness(spark, new_work_dir(spark, "stream_freshness"))
+    live.run(stream_table(spark, root, "observations", OBSERVATIONS, max_files_per_trigger=1))
+    return live.view()
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Rows a streaming ingest of the run's responses adds to the audit store."""
+    from meteospark.streaming.live import LiveIngest, stream_table
+
+    work = new_work_dir(spark, "stream_ingest")
+    audit, analytic = _stores(spark, root, work)
+    live = LiveIngest(spark, read_table(spark, root, "locations"), audit, analytic, work)
+    live.run(stream_table(spark, root, "api_payloads", API_PAYLOADS, max_files_per_trigger=1))
+    return live.inserted_view()

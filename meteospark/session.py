@@ -34,10 +34,14 @@ def build_session(master: str | None = None, app: str = "meteospark", conf: dict
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When a session names none, jobs write under the SQL warehouse directory, which is
+    shared storage on a cluster as well.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_meteospark_work")
     return root.removeprefix("file:")
 
 
