@@ -163,7 +163,11 @@ def backfill_requests(spark: SparkSession, root: str, start: dt.date = DEFAULT_B
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return P.classify(read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"))
+    return P.classify(
+        read_table(spark, root, "api_payloads"),
+        read_table(spark, root, "locations"),
+        spark.sparkContext.defaultParallelism,
+    )
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:

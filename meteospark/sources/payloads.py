@@ -96,18 +96,27 @@ def _json_reason(body: Column) -> Column:
     )
 
 
-def classify(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+def classify(payloads: DataFrame, locations: DataFrame, partitions: int | None = None) -> DataFrame:
     """Payloads with the configured place, the typed ``hourly`` arrays and ``reason``.
 
     ``reason`` is NULL for an accepted payload.  Locations are joined on location_id
     (unique there); adaptive execution broadcasts them when their measured size is
     below the broadcast threshold and shuffle-joins otherwise.
+
+    ``partitions`` spreads the payloads over that many tasks (hashing payload_id)
+    before parsing, for tables stored in few large files: parsing costs far more CPU
+    than moving the bodies.  The typed parse is its own column, referenced by every
+    later expression, so each body is parsed once.
     """
+    if partitions:
+        payloads = payloads.repartition(partitions, "payload_id")
     places = locations.select(
         "location_id", "city", "country", "latitude", "longitude", F.lit(True).alias("_known")
     )
-    p = payloads.join(places, "location_id", "left")
-    typed = F.from_json(F.col("body"), _TYPED, _JSON_OPTIONS)
+    p = payloads.join(places, "location_id", "left").withColumn(
+        "_typed", F.from_json(F.col("body"), _TYPED, _JSON_OPTIONS)
+    )
+    typed = F.col("_typed")
     hourly = typed["hourly"]
     typed_ok = _all(
         [
@@ -133,7 +142,11 @@ def classify(payloads: DataFrame, locations: DataFrame) -> DataFrame:
         .when(unequal, F.lit("unequal_lengths"))
         .when(bad_time, F.lit("bad_time"))
     )
-    return p.withColumn("hourly", F.when(typed_ok, hourly)).withColumn("reason", reason).drop("_known")
+    return p.select(
+        *[c for c in p.columns if c not in ("_typed", "_known")],
+        F.when(typed_ok, hourly).alias("hourly"),
+        reason.alias("reason"),
+    )
 
 
 def rejected_payloads(classified: DataFrame) -> DataFrame:
@@ -157,9 +170,12 @@ def _number(c: Column) -> Column:
 
 def parse_payloads(classified: DataFrame) -> DataFrame:
     """One typed row per position of every accepted payload's hourly arrays."""
-    accepted = classified.where(F.col("reason").isNull())
-    zipped = F.arrays_zip(*[F.col("hourly")[a].alias(a) for a in ARRAYS])
-    rows = accepted.select(
+    # A refused payload explodes a NULL array into no rows.  Exploding instead of
+    # filtering on ``reason`` keeps the parse from being copied into a pushed-down filter.
+    zipped = F.when(
+        F.col("reason").isNull(), F.arrays_zip(*[F.col("hourly")[a].alias(a) for a in ARRAYS])
+    )
+    rows = classified.select(
         "payload_id", "location_id", "city", "country", "latitude", "longitude", "fetched_at",
         F.posexplode(zipped).alias("position", "h"),
     )
