@@ -1,6 +1,6 @@
 """Reference SQL for the models, used by the tests as an independent oracle.
 
-Each ``.sql`` file beside this module states one model in plain SQL (DuckDB dialect)
+Each ``.sql`` file beside the code it checks states one model in plain SQL (DuckDB dialect)
 over the stored tables or over the models it depends on.  ``reference_sql(name)``
 inlines those dependencies as CTEs, so the result runs against nothing but the
 stored tables registered as views under their own names.
@@ -10,22 +10,38 @@ from __future__ import annotations
 
 import os
 
-_HERE = os.path.dirname(os.path.abspath(__file__))
+_PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
-# model name -> (sql file, names of the relations it reads that are models themselves)
+# model name -> (sql file relative to the package, relations it reads that are models)
 MODELS = {
-    "stg_weather": ("staging.sql", []),
-    "mart_daily_weather_summary": ("daily_summary.sql", ["stg_weather"]),
-    "daily_severity": ("severity.sql", ["mart_daily_weather_summary"]),
-    "weekly_trends": ("weekly_trends.sql", ["mart_daily_weather_summary"]),
-    "city_profile": ("city_profile.sql", ["mart_daily_weather_summary"]),
-    "extreme_events": ("extreme_events.sql", ["daily_severity"]),
-    "severity_all_days": ("severity_all_days.sql", ["daily_severity"]),
-    "severity_null_as_false": ("severity_null_as_false.sql", ["daily_severity"]),
+    "stg_weather": ("plans/staging.sql", []),
+    "latest_observations": ("plans/latest_by_key.sql", []),
+    "mart_daily_weather_summary": ("plans/daily_summary.sql", ["stg_weather"]),
+    "daily_severity": ("plans/severity.sql", ["mart_daily_weather_summary"]),
+    "weekly_trends": ("plans/weekly_trends.sql", ["mart_daily_weather_summary"]),
+    "city_profile": ("plans/city_profile.sql", ["mart_daily_weather_summary"]),
+    "extreme_events": ("plans/extreme_events.sql", ["daily_severity"]),
+    "severity_all_days": ("plans/severity_all_days.sql", ["daily_severity"]),
+    "severity_null_as_false": ("plans/severity_null_as_false.sql", ["daily_severity"]),
+    "condition_counts": ("plans/condition_counts.sql", ["stg_weather"]),
+    "latest_days": ("plans/latest_days.sql", ["mart_daily_weather_summary"]),
+    "code_label_counts": ("plans/code_label_counts.sql", ["stg_weather"]),
+    "check_freshness": ("plans/check_freshness.sql", []),
+    "version_stats": ("plans/version_stats.sql", []),
+    "incomplete_days": ("plans/incomplete_days.sql", ["mart_daily_weather_summary"]),
+    "city_identity_conflicts": ("plans/city_identity_conflicts.sql", []),
+    "severity_level_counts": ("plans/severity_level_counts.sql", ["extreme_events"]),
+    "repeated_responses": ("plans/repeated_responses.sql", []),
+    "layer_validation": ("plans/layer_validation.sql", ["mart_daily_weather_summary"]),
+    "store_divergence": ("plans/store_divergence.sql", ["latest_observations"]),
+    "location_list": ("sources/location_list.sql", []),
+    "plan_requests": ("sources/plan_requests.sql", []),
+    "backfill_requests": ("sources/backfill_requests.sql", []),
 }
 
 # Public names of the queries that have reference SQL, mapped to the model above.
 QUERIES = {
+    "latest_by_key": "latest_observations",
     "staging": "stg_weather",
     "daily_summary": "mart_daily_weather_summary",
     "weekly_trends": "weekly_trends",
@@ -33,11 +49,25 @@ QUERIES = {
     "extreme_events": "extreme_events",
     "severity_all_days": "severity_all_days",
     "severity_null_as_false": "severity_null_as_false",
+    "condition_counts": "condition_counts",
+    "latest_days": "latest_days",
+    "code_label_counts": "code_label_counts",
+    "check_freshness": "check_freshness",
+    "version_stats": "version_stats",
+    "incomplete_days": "incomplete_days",
+    "city_identity_conflicts": "city_identity_conflicts",
+    "severity_level_counts": "severity_level_counts",
+    "repeated_responses": "repeated_responses",
+    "layer_validation": "layer_validation",
+    "store_divergence": "store_divergence",
+    "location_list": "location_list",
+    "plan_requests": "plan_requests",
+    "backfill_requests": "backfill_requests",
 }
 
 
 def _text(model: str) -> str:
-    with open(os.path.join(_HERE, MODELS[model][0]), encoding="utf-8") as f:
+    with open(os.path.join(_PACKAGE, MODELS[model][0]), encoding="utf-8") as f:
         return f.read().strip().rstrip(";")
 
 

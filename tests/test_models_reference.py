@@ -1,11 +1,18 @@
-"""The models against their reference SQL, run by DuckDB over the same tables."""
+"""Every query that has reference SQL, against DuckDB running that SQL on the same tables.
+
+Rows are compared as multisets with exact values (doubles included), after
+normalising types; the top-k reports are also compared in order.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -13,6 +20,7 @@ from meteospark import runs
 from meteospark.plans.reference_sql import QUERIES, reference_sql
 
 TABLES = ["observations", "locations", "audit_rows", "api_payloads"]
+ORDERED = {"condition_counts", "latest_days"}
 
 
 def duck(root: str):
@@ -22,50 +30,53 @@ def duck(root: str):
     return con
 
 
-def _same(x, y) -> bool:
-    if pd.isna(x) and pd.isna(y):
-        return True
-    if isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y):
-        return True
-    try:
-        if x == y:
-            return True
-    except (TypeError, ValueError):
-        pass
-    try:
-        return pd.Timestamp(x) == pd.Timestamp(y)
-    except (TypeError, ValueError):
-        return False
-
-
-def assert_frames_equal(got: pd.DataFrame, want: pd.DataFrame, keys: list[str]):
-    assert list(got.columns) == list(want.columns)
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float | np.floating):
+        v = float(v)
+        return "NaN" if math.isnan(v) else v
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, np.bool_ | bool):
+        return bool(v)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, np.datetime64):
+        return pd.Timestamp(v).to_pydatetime()
+    if isinstance(v, list | tuple | np.ndarray):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal | dt.date | dt.datetime | str):
+        return v
+    if pd.isna(v):
+        return None
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool):
+    if not ordered:
+        got = sorted(got, key=repr)
+        want = sorted(want, key=repr)
     assert len(got) == len(want)
-    g = got.sort_values(keys).reset_index(drop=True)
-    w = want.sort_values(keys).reset_index(drop=True)
-    diffs = []
-    for c in g.columns:
-        for i in range(len(g)):
-            if not _same(g[c].iloc[i], w[c].iloc[i]):
-                diffs.append((c, g.loc[i, keys].tolist(), g[c].iloc[i], w[c].iloc[i]))
-    assert not diffs, diffs[:10]
-
-
-KEYS = {
-    "staging": ["city", "recorded_at"],
-    "daily_summary": ["city", "country", "record_date"],
-    "weekly_trends": ["city", "country", "week_start_date"],
-    "city_profile": ["city", "country"],
-    "extreme_events": ["city", "country", "record_date"],
-    "severity_all_days": ["city", "country", "record_date"],
-    "severity_null_as_false": ["city", "country", "record_date"],
-}
+    diffs = [(g, w) for g, w in zip(got, want, strict=True) if g != w]
+    assert not diffs, diffs[:5]
 
 
 @pytest.mark.parametrize("query", sorted(QUERIES))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_model_matches_reference_sql(spark, data_dir, query, scale):
+def test_query_matches_reference_sql(spark, data_dir, query, scale):
     root = os.path.join(data_dir, scale)
-    got = getattr(runs, query)(spark, root).toPandas()
-    want = duck(root).execute(reference_sql(query)).df()
-    assert_frames_equal(got, want, KEYS[query])
+    df = getattr(runs, query)(spark, root)
+    cols, want = duck_rows(duck(root), reference_sql(query))
+    assert df.columns == cols
+    assert_same_rows(spark_rows(df), want, query in ORDERED)
