@@ -11,8 +11,9 @@ of daily means, modes of daily modes), never from hourly rows.
 
 Shuffles: staging hashes by ``(city, recorded_at)`` for the dedup; the daily mart by
 ``(city, country, record_date)`` with map-side partial aggregation; the weekly mart
-once more by city for its row-based window.  A city's weekly rows are bounded by the
-stored time span, so that window partition stays small even for the busiest place.
+once more by city, which serves both its grouping and its row-based window.  A city's
+daily rows are bounded by the stored time span, so that partition stays small even
+for the busiest place.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def with_calendar(df: DataFrame, ts: str = "recorded_at") -> DataFrame:
     return df.withColumns(calendar_parts(ts))
 
 
-def stage(observations: DataFrame, rules_version=None) -> DataFrame:
+def stage(observations: DataFrame) -> DataFrame:
     """Cleaned, labelled hourly rows: newest version per (city, recorded_at).
 
     NULL keys are dropped, NaN measurements become NULL, other values (glitches
@@ -121,7 +122,10 @@ def weekly_trends(daily: DataFrame) -> DataFrame:
     The window counts rows, not calendar weeks: a missing week is skipped.  Deltas
     are taken on the rounded weekly figures, as exact thousandths.
     """
-    weeks = daily.withColumn("week_start_date", F.trunc("record_date", "week"))
+    # One exchange by city serves both the weekly grouping and the per-city window.  A
+    # city's daily rows are bounded by the stored time span, so this cannot skew the way
+    # hourly rows of a busy place would.
+    weeks = daily.withColumn("week_start_date", F.trunc("record_date", "week")).repartition("city")
     weekly = weeks.groupBy("city", "country", "week_start_date").agg(
         R.rounded_mean("avg_temp_c", 2).alias("avg_temp_c"),
         R.rounded_min("min_temp_c", 2).alias("min_temp_c"),
