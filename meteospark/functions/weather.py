@@ -80,3 +80,22 @@ def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; other values, NULL included, pass through."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c), c)
+
+
+def dominant_label(c: Column | str, labels=None) -> Column:
+    """Aggregate: the most frequent value of ``c``, ties to the alphabetically first.
+
+    With the label set known (``labels``, default the weather labels), the counts are
+    one ``count_if`` per label, which Spark aggregates with fixed-width buffers in a
+    plain hash aggregate, and the winner is the greatest (count, -rank, label) struct.
+    This avoids the object-hash aggregate of ``mode``, which falls back to sorting
+    once a task holds many groups.  NULL when ``c`` has no value in the group.  Every
+    value of ``c`` must be in ``labels``.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    ordered = sorted(LABELS if labels is None else labels)
+    candidates = [
+        F.struct(F.count_if(c == F.lit(label)).alias("n"), F.lit(-rank).alias("rank"), F.lit(label).alias("label"))
+        for rank, label in enumerate(ordered)
+    ]
+    return F.when(F.count(c) > 0, F.greatest(*candidates)["label"])

@@ -26,6 +26,7 @@ from meteospark.functions import severity as S
 from meteospark.functions.weather import (
     calendar_parts,
     describe_code,
+    dominant_label,
     heat_index,
     iso_day_of_week,
     iso_week_parts,
@@ -103,7 +104,7 @@ def daily_summary(staged: DataFrame) -> DataFrame:
         R.rounded_sum("precipitation_mm", 3).alias("total_precipitation_mm"),
         R.rounded_mean("wind_speed_kmh", 2).alias("avg_wind_speed_kmh"),
         R.rounded_max("wind_speed_kmh", 2).alias("max_wind_speed_kmh"),
-        F.mode("weather_description", deterministic=True).alias("dominant_weather"),
+        dominant_label("weather_description").alias("dominant_weather"),
         F.count(F.lit(1)).alias("hourly_records_count"),
     )
     return daily.withColumns(
@@ -134,7 +135,7 @@ def weekly_trends(daily: DataFrame) -> DataFrame:
         F.count_if(F.col("total_precipitation_mm") > 0).alias("rainy_days"),
         R.rounded_mean("avg_wind_speed_kmh", 2).alias("avg_wind_speed_kmh"),
         R.rounded_mean("avg_humidity_pct", 2).alias("avg_humidity_pct"),
-        F.mode("dominant_weather", deterministic=True).alias("dominant_weather"),
+        dominant_label("dominant_weather").alias("dominant_weather"),
         F.count(F.lit(1)).alias("days_in_week"),
     )
     parts = iso_week_parts("week_start_date")
@@ -169,7 +170,7 @@ def city_profile(daily: DataFrame) -> DataFrame:
         F.count_if(F.col("total_precipitation_mm") > 0).alias("rainy_days_count"),
         R.rounded_mean("avg_wind_speed_kmh", 2).alias("overall_avg_wind_speed_kmh"),
         R.rounded_max("max_wind_speed_kmh", 2).alias("all_time_max_wind_speed_kmh"),
-        F.mode("dominant_weather", deterministic=True).alias("most_frequent_weather"),
+        dominant_label("dominant_weather").alias("most_frequent_weather"),
         R.rounded_mean("heat_index_approx", 2).alias("avg_heat_index"),
     )
     return prof.withColumns(
