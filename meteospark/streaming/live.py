@@ -55,9 +55,12 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_pe
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    """Write one micro-batch's rows under its batch id, sorted by key within files so
+    row-group statistics let later key lookups skip most of a month."""
     (
-        df.write.mode("overwrite")
+        df.sortWithinPartitions(MONTH, BATCH, *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH, BATCH)
         .parquet(path)
@@ -108,7 +111,7 @@ class LiveObservations:
             # The stored version wins an exact tie, so a replay writes nothing new.
             winners = latest_by_key(stored.unionByName(best), tie_break=(*TIE_BREAK, BATCH))
             changes = winners.where(F.col(BATCH) == batch_id)
-            _write_batch(changes, self.latest_path)
+            _write_batch(changes, self.latest_path, ("city", "recorded_at"))
             self._refresh_days(months, batch_id)
         finally:
             best.unpersist()
@@ -128,6 +131,7 @@ class LiveObservations:
         _write_batch(
             daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
             self.daily_path,
+            ("city", "record_date"),
         )
 
     # -- running and views -------------------------------------------------------------
