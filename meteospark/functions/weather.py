@@ -99,3 +99,12 @@ def dominant_label(c: Column | str, labels=None) -> Column:
         for rank, label in enumerate(ordered)
     ]
     return F.when(F.count(c) > 0, F.greatest(*candidates)["label"])
+
+
+def ntz_literal(value) -> Column:
+    """A naive ``datetime`` as a ``timestamp_ntz`` literal, independent of any time zone.
+
+    ``F.lit`` of a naive datetime goes through the Python process's local zone, so it is
+    built from its ISO text instead.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

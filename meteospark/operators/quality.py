@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteospark.functions.severity import ALERT_LEVELS
-from meteospark.functions.weather import LABELS
+from meteospark.functions.weather import LABELS, ntz_literal
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -151,7 +151,7 @@ def freshness(
     in; the clock is never read.
     """
     newest = df.agg(F.max(column).alias("newest_ingested_at"))
-    age = F.timestamp_diff("SECOND", F.col("newest_ingested_at"), F.lit(as_of).cast("timestamp_ntz"))
+    age = F.timestamp_diff("SECOND", F.col("newest_ingested_at"), ntz_literal(as_of))
     return newest.select(
         "newest_ingested_at",
         age.cast("bigint").alias("age_seconds"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteospark.functions.weather import year_month
+from meteospark.functions.weather import ntz_literal, year_month
 from meteospark.operators.dedup import latest_by_key
 from meteospark.sources.schemas import AUDIT_ROWS, OBSERVATIONS
 
@@ -79,8 +79,8 @@ class Store:
         lo, hi = min(months), max(months)
         first = dt.datetime(lo // 100, lo % 100, 1)
         after = dt.datetime(hi // 100 + (hi % 100) // 12, hi % 100 % 12 + 1, 1)
-        in_range = (F.col("recorded_at") >= F.lit(first).cast("timestamp_ntz")) & (
-            F.col("recorded_at") < F.lit(after).cast("timestamp_ntz")
+        in_range = (F.col("recorded_at") >= ntz_literal(first)) & (
+            F.col("recorded_at") < ntz_literal(after)
         )
         return self.read().where(in_range & F.col(PARTITION).isin(months))
 
