@@ -139,3 +139,20 @@ def test_incremental_refresh_equals_full_rebuild(spark, tables, parsed):
     got = jobs.incremental_refresh(analytic.ensure(), batch, daily_path)
     full = models.daily_summary(models.stage(tables["observations"].unionByName(batch)))
     assert rows(got) == rows(full)
+
+
+def test_compaction_resumes_after_a_stop_between_copy_and_swap(spark, odd_root):
+    obs = read_table(spark, odd_root, "observations")
+    work = new_work_dir(spark, "compaction-restart")
+    store = ST.analytic_store(spark, os.path.join(work, "store")).ensure()
+    store.append(obs)
+    copies = os.path.join(work, "copies")
+    month = sorted(r[0] for r in store.read().select("year_month").distinct().collect() if r[0] is not None)[0]
+    # A stop after one month's compacted copy was completed but before it was swapped in.
+    copy_dir = os.path.join(copies, f"month={month}")
+    ST.compacted(store.read().where(F.col("year_month") == month)).write.mode("overwrite").parquet(copy_dir)
+    open(os.path.join(copy_dir, "_COPY_COMPLETE"), "w").close()
+    resumed = rows(ST.compact(store, copies))
+    fresh = ST.analytic_store(spark, os.path.join(work, "fresh")).ensure()
+    fresh.append(obs)
+    assert resumed == rows(ST.compact(fresh, os.path.join(work, "fresh-copies")))
