@@ -5,8 +5,9 @@ A store is a folder of Parquet files in ``year_month=yyyymm`` sub-folders, sorte
 It may sit on top of a read-only *base* table (for example a table exported by an
 older system); reads return the union of both, writes go to the folder only.
 
-Writes range-partition by ``(year_month, city, recorded_at)``: every task writes a
-contiguous key range, so one busy month is spread over many tasks instead of one.
+Writes range-partition by ``(year_month, city, recorded_at, ingested_at)``: every task
+writes a contiguous key range, so one busy month, place or even hour is spread over
+many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -32,6 +33,26 @@ def with_year_month(df: DataFrame, ts: str = "recorded_at") -> DataFrame:
     return df.withColumn(PARTITION, year_month(ts))
 
 
+def _write_sorted(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows in month folders, each task holding a contiguous key range.
+
+    A range partitioner sends equal range keys to one task, so the keys go beyond the
+    hour: the version (``ingested_at``) splits the many versions of a busy hour, and the
+    input partition splits exact copies of one row.  Both are fixed for a given input,
+    so a retried task writes the same rows.
+    """
+    spread = rows.withColumn("_input_part", F.spark_partition_id())
+    (
+        spread.repartitionByRange(PARTITION, *SORT_KEYS, "ingested_at", "_input_part")
+        .sortWithinPartitions(PARTITION, *SORT_KEYS, "ingested_at")
+        .drop("_input_part")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+
+
 def _has_files(path: str) -> bool:
     if "://" in path:
         return True
@@ -86,14 +107,7 @@ class Store:
 
     def append(self, df: DataFrame) -> None:
         """Append rows (with the store's columns) in month folders, sorted by key."""
-        rows = with_year_month(df.select(*self.columns))
-        (
-            rows.repartitionByRange(PARTITION, *SORT_KEYS)
-            .sortWithinPartitions(PARTITION, *SORT_KEYS)
-            .write.mode("append")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
+        _write_sorted(with_year_month(df.select(*self.columns)), self.path, "append")
 
 
 def analytic_store(spark: SparkSession, path: str, base: DataFrame | None = None) -> Store:
@@ -146,13 +160,5 @@ def compact(store: Store, work_dir: str) -> DataFrame:
             cond = F.col(PARTITION).isNull() if month is None else F.col(PARTITION) == month
             compacted(store.read().where(cond)).write.mode("overwrite").parquet(copy_dir)
             open(done_marker, "w").close()
-        fresh = spark.read.schema(full).parquet(copy_dir)
-        (
-            fresh.repartitionByRange(PARTITION, *SORT_KEYS)
-            .sortWithinPartitions(PARTITION, *SORT_KEYS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(store.path)
-        )
+        _write_sorted(spark.read.schema(full).parquet(copy_dir), store.path, "overwrite")
     return store.read()
