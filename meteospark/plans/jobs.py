@@ -68,7 +68,6 @@ def ingest_run(
     same versions again leaves the newest-version view unchanged, so a run that
     stopped part way can simply be run again.
     """
-    spark = payloads.sparkSession
     audit.ensure()
     analytic.ensure()
     classified = P.classify(payloads, locations).persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,7 +88,7 @@ def ingest_run(
     conformed = A.conform_audit(batch)
     refused = A.audit_rejects(batch)
     existing = audit.read()
-    fresh = A.new_keys(A.first_per_key(conformed), existing)
+    fresh = A.new_keys(A.first_per_key(conformed), existing, A.time_range(batch))
     numbered = A.assign_ids(fresh, A.max_id(existing))
     inserted = _write_read(numbered, os.path.join(work_dir, "audit_new"))
     audit.append(inserted.select(*AUDIT_COLUMNS))
