@@ -54,6 +54,7 @@ def ingest_run(
     audit: Store,
     analytic: Store,
     work_dir: str,
+    append_analytic: bool = True,
 ) -> DataFrame:
     """Load one run's responses into both stores; return the per-place report.
 
@@ -66,7 +67,8 @@ def ingest_run(
 
     Re-running the same batch adds no audit row (new keys only), and appending the
     same versions again leaves the newest-version view unchanged, so a run that
-    stopped part way can simply be run again.
+    stopped part way can simply be run again.  ``append_analytic=False`` skips step 4
+    for a caller that knows the batch is already in the analytic store.
     """
     audit.ensure()
     analytic.ensure()
@@ -92,7 +94,8 @@ def ingest_run(
     numbered = A.assign_ids(fresh, A.max_id(existing))
     inserted = _write_read(numbered, os.path.join(work_dir, "audit_new"))
     audit.append(inserted.select(*AUDIT_COLUMNS))
-    analytic.append(batch)
+    if append_analytic:
+        analytic.append(batch)
 
     places = locations.select("location_id", "city")
     loc_of_row = batch.select("payload_id", "position", "location_id")

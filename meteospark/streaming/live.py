@@ -55,6 +55,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_pe
     return reader.parquet(path)
 
 
+def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
+    """Start ``writer`` with its checkpoint and wait for it.
+
+    The default trigger processes everything available and stops (a scheduled run);
+    pass e.g. ``{"processingTime": "5 minutes"}`` to keep the query running.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    query.awaitTermination()
+
+
 def _write_batch(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
     """Write one micro-batch's rows under its batch id, sorted by key within files so
     row-group statistics let later key lookups skip most of a month."""
@@ -136,15 +146,9 @@ class LiveObservations:
 
     # -- running and views -------------------------------------------------------------
 
-    def run(self, stream: DataFrame) -> None:
-        """Process everything available in ``stream``, then stop."""
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``."""
+        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
@@ -188,7 +192,8 @@ class LiveCityFreshness:
         self.path = os.path.join(work_dir, "city_freshness_changes")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``."""
         agg = stream.where(F.col("city").isNotNull()).groupBy("city").agg(
             F.max("ingested_at").alias("newest_ingested_at"),
             F.max("recorded_at").alias("newest_recorded_at"),
@@ -204,14 +209,7 @@ class LiveCityFreshness:
                 .parquet(self.path)
             )
 
-        query = (
-            agg.writeStream.outputMode("update")
-            .foreachBatch(write)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger)
 
     def view(self) -> DataFrame:
         changes = self.spark.read.parquet(self.path)
@@ -226,8 +224,8 @@ class LiveIngest:
     """Validates and loads responses into both stores per micro-batch.
 
     Each micro-batch is one ``ingest_run``: the audit insert keeps only keys the store
-    lacks, so a replayed batch adds nothing twice, and the analytic append is
-    harmless to repeat because the newest-version view ignores repeated versions.
+    lacks, so a replayed batch adds nothing twice, and a per-batch marker keeps a
+    replay from appending the analytic rows again.
     """
 
     def __init__(self, spark: SparkSession, locations: DataFrame, audit: Store, analytic: Store, work_dir: str):
@@ -239,22 +237,27 @@ class LiveIngest:
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch_dir = os.path.join(self.work_dir, "batches", f"batch={batch_id}")
+        # A marker records that this micro-batch's rows reached the analytic store, so a
+        # replay after a failure does not append them twice.  The audit insert needs no
+        # marker: it only ever adds keys the store lacks.
+        marker = os.path.join(self.work_dir, "analytic_loaded", f"batch={batch_id}")
+        done = os.path.exists(marker)
         jobs.ingest_run(
             batch.select(*API_PAYLOADS.fieldNames()),
             self.locations,
             self.audit,
             self.analytic,
-            os.path.join(self.work_dir, "batches", f"batch={batch_id}"),
+            batch_dir,
+            append_analytic=not done,
         )
+        if not done:
+            os.makedirs(os.path.dirname(marker), exist_ok=True)
+            open(marker, "w").close()
 
-    def run(self, stream: DataFrame) -> None:
-        query = (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``."""
+        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
 
     def inserted_view(self) -> DataFrame:
         """Rows this stream added to the audit store (the store's own folder)."""

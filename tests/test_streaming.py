@@ -143,3 +143,16 @@ def test_stream_ingest_matches_batch_insert(spark, small_root):
     assert rows(got.select(*no_id)) == rows(want.select(*no_id))
     assert got.select("id").distinct().count() == got.count()
     assert got.agg(F.min("id")).first()[0] > existing.agg(F.max("id")).first()[0]
+
+
+def test_replayed_ingest_batch_appends_nothing_twice(spark, small_root):
+    payloads = read_table(spark, small_root, "api_payloads")
+    locations = read_table(spark, small_root, "locations")
+    work = new_work_dir(spark, "ingest-replay")
+    audit = audit_store(spark, os.path.join(work, "audit"), read_table(spark, small_root, "audit_rows"))
+    analytic = analytic_store(spark, os.path.join(work, "analytic"))
+    job = LiveIngest(spark, locations, audit, analytic, work)
+    job.process(payloads, 0)
+    once = (analytic.read().count(), audit.read().count())
+    job.process(payloads, 0)  # the same micro-batch delivered again after a failure
+    assert (analytic.read().count(), audit.read().count()) == once
