@@ -31,12 +31,12 @@ def test_no_python_and_no_single_partition_windows(spark, small_root, query):
         assert node not in plan, node
     # Windows are always partitioned by a key, so no window pulls all rows into one task.
     for line in plan.splitlines():
-        if "Window [" in line:
-            assert "windowspecdefinition(" in line and "specifiedwindowframe" in line
+        if line.lstrip(" +-:*").startswith("Window ["):
+            assert "], [], [" not in line, line
     assert "SinglePartition" not in plan
 
 
-def test_daily_summary_has_two_exchanges_and_pruned_columns(spark, small_root):
+def test_daily_summary_has_two_exchanges(spark, small_root):
     plan = plan_text(runs.daily_summary(spark, small_root))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "WindowGroupLimit" in plan  # versions trimmed before the shuffle
