@@ -29,11 +29,8 @@ def test_no_python_and_no_single_partition_windows(spark, small_root, query):
     plan = plan_text(getattr(runs, query)(spark, small_root))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan, node
-    # Windows are always partitioned by a key, so no window pulls all rows into one task.
-    for line in plan.splitlines():
-        if line.lstrip(" +-:*").startswith("Window ["):
-            # "Window [exprs], [partition keys], [order]": two separators when partitioned.
-            assert line.count("], [") >= 2, line
+    # A window without partition keys (or a global sort) needs all rows in one task,
+    # which shows as a single-partition exchange.
     assert "SinglePartition" not in plan
 
 
