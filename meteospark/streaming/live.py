@@ -1,46 +1,46 @@
 """Structured Streaming jobs: live newest versions, daily summary, alerts, freshness, ingest.
 
 Observation rows may arrive in any order, with revisions of an hour up to a month
-late and older versions after newer ones, so no watermark can bound the state
-without dropping legitimate revisions.  The newest-version state therefore lives
-in tables on shared storage rather than in the streaming state store:
-
-``latest_changes``  (partitioned by ``year_month``, ``batch_id``)
-    Every micro-batch appends the rows that beat the stored best version of their
-    key: the batch is reduced to its own best row per key, compared with the stored
-    versions of just those keys (month folders pruned, keys semi-joined), and only
-    winners are written.  The newest-version view is ``latest_by_key`` over it.
-
-``daily_changes``  (partitioned by ``year_month``, ``batch_id``)
-    For every (city, record_date) whose hours changed, the day's rows are recomputed
-    from the current newest versions of that day only and written under the batch id.
-    The daily view keeps, per (city, record_date), the rows of its latest batch, so a
-    day whose country changed drops the old row.
-
-Extreme-weather alerts are the severity rules over the daily view: an alert raised
-for a day that later scores 0 or NULL disappears with the day's next revision.
-
-Each micro-batch writes only partitions tagged with its own ``batch_id`` (dynamic
-partition overwrite), so a batch replayed after a failure rewrites the same folders,
-and the checkpoint records which batches are done.
+late and older versions after newer ones.  ``LiveObservations`` keeps the newest
+version of every hour in Spark's state store, keyed by (city, record_date): a
+streaming aggregation holds, for each of the day's 24 hours, the preferred version
+seen so far (``min_by`` over an order key that puts the newest ``ingested_at`` first
+and breaks ties like ``latest_by_key``).  Each micro-batch therefore costs work in
+proportion to its own rows, and emits only the days that changed, each with its
+current hourly rows.  From those the ``foreachBatch`` sink appends, under the batch
+id (partitions replaced on replay, so replays are idempotent):
+
+``latest_changes``  the current hourly rows of every changed day;
+``daily_changes``   the recomputed daily rows of every changed day.
+
+The views read them back: the newest version per key, and per (city, record_date)
+the rows of the latest batch that touched the day (so a day whose country changed
+drops its old row).  Extreme-weather alerts are the severity rules over the daily
+view: an alert raised for a day that later scores 0 or NULL disappears with the
+day's next revision.
+
+No watermark is set: the stream may deliver rows in any order, and a watermark would
+drop legitimate late revisions.  State is one row per city-day.  The hourly slots
+assume the store's grain of one row per hour.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.weather import calendar_parts, describe_code, nan_to_null, year_month
-from meteospark.operators.dedup import TIE_BREAK, latest_by_key
+from meteospark.operators.dedup import latest_by_key
+from meteospark.operators.store import Store
 from meteospark.plans import jobs, models
 from meteospark.sources.schemas import API_PAYLOADS, AUDIT_COLUMNS, MEASURES, OBSERVATION_COLUMNS, OBSERVATIONS
 from meteospark.sources.tables import table_path
-from meteospark.operators.store import Store
 
 BATCH = "batch_id"
 MONTH = "year_month"
+HOURS = range(24)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,8 +66,7 @@ def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
-    """Write one micro-batch's rows under its batch id, sorted by key within files so
-    row-group statistics let later key lookups skip most of a month."""
+    """Write one micro-batch's rows under its batch id, sorted by key within files."""
     (
         df.sortWithinPartitions(MONTH, BATCH, *keys)
         .write.mode("overwrite")
@@ -81,6 +80,23 @@ def _has_data(path: str) -> bool:
     return os.path.isdir(path) and any(n.startswith(MONTH + "=") for n in os.listdir(path))
 
 
+def preference_key() -> Column:
+    """Order key whose minimum is the version ``latest_by_key`` keeps.
+
+    Newest ``ingested_at`` first (as negated microseconds, which no time zone affects),
+    then the tie-break columns ascending with NaN and NULL last.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ingested_at"))
+    fields = [F.col("ingested_at").isNull().cast("int"), -micros]
+    for name in (*MEASURES, "weather_code", "country", "latitude", "longitude"):
+        rank = F.when(F.col(name).isNull(), F.lit(2))
+        if name in (*MEASURES, "latitude", "longitude"):
+            rank = rank.when(F.isnan(name), F.lit(1))
+        rank = rank.otherwise(F.lit(0))
+        fields += [rank, F.when(rank == 0, F.col(name))]
+    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+
+
 class LiveObservations:
     """Keeps newest versions and the daily mart current as observation rows stream in."""
 
@@ -90,75 +106,58 @@ class LiveObservations:
         self.daily_path = os.path.join(work_dir, "daily_changes")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
-    # -- stored state ------------------------------------------------------------------
-
-    def _latest_changes(self, months=None, up_to_batch=None) -> DataFrame:
-        if not _has_data(self.latest_path):
-            return self.spark.createDataFrame([], OBSERVATIONS).withColumns(
-                {MONTH: F.lit(None).cast("int"), BATCH: F.lit(None).cast("long")}
-            )
-        df = self.spark.read.parquet(self.latest_path)
-        if months is not None:
-            df = df.where(F.col(MONTH).isin(months))
-        if up_to_batch is not None:
-            df = df.where(F.col(BATCH) <= up_to_batch)
-        return df
+    @staticmethod
+    def day_state(stream: DataFrame) -> DataFrame:
+        """Streaming aggregation: per (city, record_date), the preferred version per hour."""
+        keyed = stream.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull()).withColumns(
+            {"record_date": F.to_date("recorded_at"), "_hour": F.hour("recorded_at"), "_key": preference_key(),
+             "_row": F.struct(*OBSERVATION_COLUMNS)}
+        )
+        slots = [
+            F.min_by(F.when(F.col("_hour") == h, F.col("_row")), F.when(F.col("_hour") == h, F.col("_key"))).alias(f"h{h}")
+            for h in HOURS
+        ]
+        return keyed.groupBy("city", "record_date").agg(*slots)
 
     # -- one micro-batch ---------------------------------------------------------------
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        best = latest_by_key(batch.select(*OBSERVATION_COLUMNS)).withColumns(
-            {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
-        ).persist()
+    def process(self, changed_days: DataFrame, batch_id: int) -> None:
+        """Write the changed days' current hours and daily rows under ``batch_id``."""
+        hours = (
+            changed_days.select(F.explode(F.array(*[F.col(f"h{h}") for h in HOURS])).alias("r"))
+            .where(F.col("r").isNotNull())
+            .select("r.*")
+            .persist()
+        )
         try:
-            months = [r[0] for r in best.select(MONTH).distinct().collect()]
-            if not months:
-                return
-            keys = best.select("city", "recorded_at")
-            stored = self._latest_changes(months).where(F.col(BATCH) < batch_id).join(
-                keys, ["city", "recorded_at"], "left_semi"
+            tag = {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
+            _write_batch(hours.withColumns(tag), self.latest_path, ("city", "recorded_at"))
+            daily = models.daily_summary(_stage_rows(hours))
+            _write_batch(
+                daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
+                self.daily_path,
+                ("city", "record_date"),
             )
-            # The stored version wins an exact tie, so a replay writes nothing new.
-            winners = latest_by_key(stored.unionByName(best), tie_break=(*TIE_BREAK, BATCH))
-            changes = winners.where(F.col(BATCH) == batch_id)
-            _write_batch(changes, self.latest_path, ("city", "recorded_at"))
-            self._refresh_days(months, batch_id)
         finally:
-            best.unpersist()
-
-    def _refresh_days(self, months, batch_id: int) -> None:
-        changed = self._latest_changes(months).where(F.col(BATCH) == batch_id)
-        days = changed.select("city", F.to_date("recorded_at").alias("record_date")).distinct()
-        # Every version of an hour lies in the hour's own day, so narrowing the stored
-        # versions to the touched days first keeps the per-batch work proportional to them.
-        versions = (
-            self._latest_changes(months, up_to_batch=batch_id)
-            .withColumn("record_date", F.to_date("recorded_at"))
-            .join(days, ["city", "record_date"], "left_semi")
-            .select(*OBSERVATION_COLUMNS)
-        )
-        daily = models.daily_summary(_stage_rows(latest_by_key(versions)))
-        _write_batch(
-            daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
-            self.daily_path,
-            ("city", "record_date"),
-        )
+            hours.unpersist()
 
     # -- running and views -------------------------------------------------------------
 
     def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
         """Run the stream; see ``run_stream`` for ``trigger``."""
-        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
+        writer = self.day_state(stream).writeStream.outputMode("update").foreachBatch(self.process)
+        run_stream(writer, self.checkpoint, trigger)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
-        return latest_by_key(self._latest_changes().drop(MONTH, BATCH)).select(*OBSERVATION_COLUMNS)
+        if not _has_data(self.latest_path):
+            return self.spark.createDataFrame([], OBSERVATIONS)
+        return latest_by_key(self.spark.read.parquet(self.latest_path).select(*OBSERVATION_COLUMNS))
 
     def daily_view(self) -> DataFrame:
         """Current daily summary: per (city, record_date), the rows of its latest batch."""
         if not _has_data(self.daily_path):
-            empty = self.spark.createDataFrame([], OBSERVATIONS)
-            return models.daily_summary(_stage_rows(empty))
+            return models.daily_summary(_stage_rows(self.spark.createDataFrame([], OBSERVATIONS)))
         daily = self.spark.read.parquet(self.daily_path)
         w = Window.partitionBy("city", "record_date")
         current = daily.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))
