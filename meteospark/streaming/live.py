@@ -55,13 +55,28 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_pe
     return reader.parquet(path)
 
 
-def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
+def run_stream(writer, checkpoint: str, trigger: dict | None = None, spark: SparkSession | None = None,
+               state_partitions: int | None = None) -> None:
     """Start ``writer`` with its checkpoint and wait for it.
 
     The default trigger processes everything available and stops (a scheduled run);
     pass e.g. ``{"processingTime": "5 minutes"}`` to keep the query running.
+
+    A stateful query keeps the number of state partitions it starts with for its whole
+    life (the checkpoint records it).  ``state_partitions`` (default: twice the
+    cluster's default parallelism) is applied to the query's own copy of the session
+    settings, taken when it starts; the session's setting is restored right after.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        n = state_partitions or 2 * spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
@@ -146,7 +161,7 @@ class LiveObservations:
     def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
         """Run the stream; see ``run_stream`` for ``trigger``."""
         writer = self.day_state(stream).writeStream.outputMode("update").foreachBatch(self.process)
-        run_stream(writer, self.checkpoint, trigger)
+        run_stream(writer, self.checkpoint, trigger, self.spark)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
@@ -208,7 +223,7 @@ class LiveCityFreshness:
                 .parquet(self.path)
             )
 
-        run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger)
+        run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger, self.spark)
 
     def view(self) -> DataFrame:
         changes = self.spark.read.parquet(self.path)
