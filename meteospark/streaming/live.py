@@ -63,14 +63,15 @@ def run_stream(writer, checkpoint: str, trigger: dict | None = None, spark: Spar
     pass e.g. ``{"processingTime": "5 minutes"}`` to keep the query running.
 
     A stateful query keeps the number of state partitions it starts with for its whole
-    life (the checkpoint records it).  ``state_partitions`` (default: twice the
-    cluster's default parallelism) is applied to the query's own copy of the session
-    settings, taken when it starts; the session's setting is restored right after.
+    life (the checkpoint records it).  ``state_partitions`` (default: the smaller of the
+    session's shuffle partitions and twice the cluster's default parallelism) is applied
+    to the query's own copy of the session settings, taken when it starts; the
+    session's setting is restored right after.
     """
     previous = None
     if spark is not None:
         previous = spark.conf.get("spark.sql.shuffle.partitions")
-        n = state_partitions or 2 * spark.sparkContext.defaultParallelism
+        n = state_partitions or min(int(previous), 2 * spark.sparkContext.defaultParallelism)
         spark.conf.set("spark.sql.shuffle.partitions", str(n))
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
