@@ -123,3 +123,15 @@ def test_unknown_codes(spark):
     df = spark.createDataFrame([(c,) for c in known], "c int")
     got = {r[0]: r[1] for r in df.select("c", describe_code("c")).collect()}
     assert got == known
+
+
+def test_rolling_mean_covers_four_rows(spark):
+    # Invented rows: one reading on the Monday of five consecutive weeks.
+    temps = [10.0, 20.0, 30.0, 40.0, 50.0]
+    rows = [
+        ("Beta", "Testland", 0.0, 0.0, dt.datetime(2024, 7, 1) + dt.timedelta(weeks=i), t, 50.0, 0.0, 5.0, 0, NEW)
+        for i, t in enumerate(temps)
+    ]
+    weekly = models.weekly_trends(models.daily_summary(models.stage(spark.createDataFrame(rows, OBSERVATIONS))))
+    got = [r.rolling_4w_avg_temp_c for r in weekly.orderBy("week_start_date").collect()]
+    assert got == [10.0, 15.0, 20.0, 25.0, 35.0]  # the fifth leaves out the first week
