@@ -117,7 +117,7 @@ def ingest_run(
 
 
 def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Publish staging as a view and write the four marts, daily first.
+    """Publish staging as a view and write the four marts (also named as views), daily first.
 
     The weekly, profile and extreme marts read the written daily table, so the
     deduplication and the daily aggregation run once.
@@ -128,6 +128,9 @@ def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFram
     weekly = _write_read(models.weekly_trends(daily), os.path.join(work_dir, WEEKLY_TABLE))
     profile = _write_read(models.city_profile(daily), os.path.join(work_dir, PROFILE_TABLE))
     extreme = _write_read(models.extreme_events(daily), os.path.join(work_dir, EXTREME_TABLE))
+    # The written marts are also named in the session, so SQL can query them directly.
+    for name, table in ((DAILY_TABLE, daily), (WEEKLY_TABLE, weekly), (PROFILE_TABLE, profile), (EXTREME_TABLE, extreme)):
+        table.createOrReplaceTempView(name)
     return {
         STAGING_VIEW: staged,
         DAILY_TABLE: daily,
