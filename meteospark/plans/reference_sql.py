@@ -37,6 +37,8 @@ MODELS = {
     "location_list": ("sources/location_list.sql", []),
     "plan_requests": ("sources/plan_requests.sql", []),
     "backfill_requests": ("sources/backfill_requests.sql", []),
+    "check_suite": ("plans/check_suite.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
+    "transform_run": ("plans/transform_run.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
 }
 
 # Public names of the queries that have reference SQL, mapped to the model above.
@@ -63,6 +65,8 @@ QUERIES = {
     "location_list": "location_list",
     "plan_requests": "plan_requests",
     "backfill_requests": "backfill_requests",
+    "check_suite": "check_suite",
+    "transform_run": "transform_run",
 }
 
 
