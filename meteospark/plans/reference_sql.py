@@ -37,6 +37,9 @@ MODELS = {
     "location_list": ("sources/location_list.sql", []),
     "plan_requests": ("sources/plan_requests.sql", []),
     "backfill_requests": ("sources/backfill_requests.sql", []),
+    "restore_analytic_from_audit": ("operators/restore_analytic_from_audit.sql", []),
+    "compaction": ("operators/compaction.sql", ["latest_observations"]),
+    "city_freshness": ("streaming/city_freshness.sql", []),
     "check_suite": ("plans/check_suite.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
     "transform_run": ("plans/transform_run.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
 }
@@ -67,6 +70,13 @@ QUERIES = {
     "backfill_requests": "backfill_requests",
     "check_suite": "check_suite",
     "transform_run": "transform_run",
+    "restore_analytic_from_audit": "restore_analytic_from_audit",
+    "compaction": "compaction",
+    # A stream's final result equals the batch result over the whole table.
+    "stream_latest_observations": "latest_observations",
+    "stream_daily_summary": "mart_daily_weather_summary",
+    "stream_extreme_alerts": "extreme_events",
+    "stream_city_freshness": "city_freshness",
 }
 
 
