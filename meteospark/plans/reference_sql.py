@@ -40,6 +40,14 @@ MODELS = {
     "restore_analytic_from_audit": ("operators/restore_analytic_from_audit.sql", []),
     "compaction": ("operators/compaction.sql", ["latest_observations"]),
     "city_freshness": ("streaming/city_freshness.sql", []),
+    "classified_payloads": ("sources/classified_payloads.sql", []),
+    "rejected_payloads": ("sources/rejected_payloads.sql", ["classified_payloads"]),
+    "parse_payloads": ("sources/parse_payloads.sql", ["classified_payloads"]),
+    "parsed_rows": ("sources/parse_payloads.sql", ["classified_payloads"]),
+    "audit_checked": ("operators/audit_checked.sql", ["parsed_rows"]),
+    "conform_audit": ("operators/conform_audit.sql", ["audit_checked"]),
+    "audit_rejects": ("operators/audit_rejects.sql", ["audit_checked"]),
+    "append_observations": ("operators/append_observations.sql", ["parsed_rows"]),
     "check_suite": ("plans/check_suite.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
     "transform_run": ("plans/transform_run.sql", ["stg_weather", "mart_daily_weather_summary", "city_profile", "extreme_events", "weekly_trends"]),
 }
@@ -71,6 +79,11 @@ QUERIES = {
     "check_suite": "check_suite",
     "transform_run": "transform_run",
     "restore_analytic_from_audit": "restore_analytic_from_audit",
+    "rejected_payloads": "rejected_payloads",
+    "parse_payloads": "parse_payloads",
+    "conform_audit": "conform_audit",
+    "audit_rejects": "audit_rejects",
+    "append_observations": "append_observations",
     "compaction": "compaction",
     # A stream's final result equals the batch result over the whole table.
     "stream_latest_observations": "latest_observations",
