@@ -210,7 +210,11 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "insert_if_absent")
     audit, _ = _stores(spark, root, work)
     existing = audit.read()
-    rows = A.insert_if_absent(existing, A.conform_audit(_parsed(spark, root)))
+    # The conformed batch is written once, so the payloads are parsed once.
+    batch_path = os.path.join(work, "conformed_batch")
+    A.conform_audit(_parsed(spark, root)).write.mode("overwrite").parquet(batch_path)
+    conformed = spark.read.parquet(batch_path)
+    rows = A.insert_if_absent(existing, conformed, batch_range=A.time_range(conformed))
     path = os.path.join(work, "new_rows")
     rows.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
