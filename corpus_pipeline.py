@@ -15,13 +15,13 @@ from meteospark.llm.line_dedup import remove_shared_lines
 from meteospark.llm.near_dedup import near_duplicates
 from meteospark.llm.packing import pack_documents
 from meteospark.llm.quality import apply_quality_rules
-from meteospark.llm.runtime import stored
+from meteospark.llm.runtime import bounded, stored
 from meteospark.llm.toxicity import fit_toxicity_model, is_toxic, score_toxicity
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id is among the chosen ones, with all their columns."""
-    return docs.join(stored(chosen.select("doc_id"), "chosen"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(bounded(stored(chosen.select("doc_id"), "chosen")), "doc_id", "left_semi").select(*docs.columns)
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

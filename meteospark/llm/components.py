@@ -16,20 +16,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     and shortens the paths in them, so the number of steps grows with the logarithm of the
     largest component.  Hot nodes are aggregated before they are joined.
     """
+
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
+    before, now = None, state(edges)
+    while now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("least", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("least", "a").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).distinct()
         smaller = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(smaller, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
         edges = stored(small.unionByName(smaller.select("a", F.col("least").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        before, now = now, state(edges)
     # Every node but the least of its component now has one link, to that least one.
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

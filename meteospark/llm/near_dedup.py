@@ -1,6 +1,6 @@
 """Near-duplicate groups of documents by the overlap of their word shingles.
 
-Every distinct set of shingles gets a signature of ``COORDINATES`` minimum hashes.  Two sets
+Every distinct set of shingles is named by a 64-bit hash and gets a signature of ``COORDINATES`` minimum hashes.  Two sets
 with the wanted similarity agree in at least ``MATCHES`` coordinates (all but a few pairs in
 a million do).  Sets are posted under their coordinate-value pairs, and merged with two
 shortcuts: values that only one set has are skipped, as are sets with too few others; and a
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteospark.llm.components import connected_components
-from meteospark.llm.runtime import map_texts, ship_package, stored
+from meteospark.llm.runtime import bounded, map_texts, ship_package, stored
 
 COORDINATES = 48
 MATCHES = 21
@@ -31,7 +31,7 @@ BLOCK_SHINGLES = 2_000_000
 REMEMBERED = 500_000
 
 SKETCH = T.StructType(
-    [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.BinaryType()), T.StructField("signature", T.ArrayType(T.IntegerType()))]
+    [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("signature", T.ArrayType(T.IntegerType()))]
 )
 #: Lower-cases the letters A to Z and leaves all other bytes.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -72,19 +72,19 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(texts: list[str | None]) -> list[list]:
-    import hashlib
+    import xxhash
 
     counts, ids, signatures = [], [], []
     for text in texts:
         found = shingles(text)
         counts.append(len(found))
-        ids.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+        ids.append(int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None)
         signatures.append(signature(found) if len(found) else None)
     return [counts, ids, signatures]
 
 
 def links(sets: list[np.ndarray], signatures: np.ndarray, similarity: int, first: int = 0) -> list[tuple[int, int]]:
-    """Pairs that join all sets into the groups that similar pairs make.
+    """Pairs that join each set to the first of its group, of those that similar pairs make.
 
     ``similarity`` is in hundredths.  Goes from set to set; each is compared with those not
     reached yet, so once all are reached nothing more is compared.  With ``first``, pairs
@@ -115,7 +115,7 @@ def links(sets: list[np.ndarray], signatures: np.ndarray, similarity: int, first
             similar = near[100 * shared >= similarity * (sizes[near] + sizes[now] - shared)]
             unreached[similar] = False
             queue += similar.tolist()
-            found += [(now, int(i)) for i in similar]
+            found += [(seed, int(i)) for i in similar]
     return found
 
 
@@ -146,7 +146,7 @@ def compare(members: DataFrame, similarity: int) -> DataFrame:
             yield linked(held)
 
     grouped = members.repartition("task").sortWithinPartitions("task")
-    return grouped.mapInPandas(run, "a binary, b binary")
+    return grouped.mapInPandas(run, "a long, b long")
 
 
 def near_duplicates(
@@ -187,7 +187,7 @@ def near_duplicates(
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     members = stored(members, "clusters")
-    wanted = texts.select("key.text_id", "text").join(members.select("text_id"), "text_id", "left_semi")
+    wanted = texts.select("key.text_id", "text").join(bounded(members.select("text_id")), "text_id", "left_semi")
     members = stored(members.join(wanted.groupBy("text_id").agg(F.max("text").alias("text")), "text_id"), "members")
 
     # Every block with itself and with the first block of its cluster.

@@ -53,6 +53,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of ids, marked for sending to all tasks if it has at most ``most`` rows.
+
+    That spares the shuffle of the texts it is joined with; larger tables are shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def vocabulary_file(folder: str | None, name: str) -> bytes:
     """A tokenizer file's content; ``folder`` defaults to the variable TOKENIZER_DIR.
 
