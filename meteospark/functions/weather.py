@@ -67,12 +67,13 @@ def heat_index(temp_c: Column | str, humidity_pct: Column | str) -> Column:
     """Steadman's apparent temperature without its wind term, from daily means.
 
     ``T + 0.33 * e - 4.0`` where ``e`` is the water vapour pressure in hPa,
-    ``(H / 100) * 6.105 * exp(17.27 * T / (237.7 + T))``.  NULL if either input is.
+    ``(H / 100) * 6.105 * exp(17.27 * T / (237.7 + T))``.  NULL if either input is,
+    or at -237.7 degrees, where the pressure formula has no value.
     """
     t = F.col(temp_c) if isinstance(temp_c, str) else temp_c
     h = F.col(humidity_pct) if isinstance(humidity_pct, str) else humidity_pct
     return t + F.lit(0.33) * (h / F.lit(100.0)) * F.lit(6.105) * F.exp(
-        F.lit(17.27) * t / (F.lit(237.7) + t)
+        F.try_divide(F.lit(17.27) * t, F.lit(237.7) + t)
     ) - F.lit(4.0)
 
 

@@ -13,8 +13,8 @@ many tasks instead of one.
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from meteospark.functions.weather import ntz_literal, year_month
 from meteospark.operators.dedup import latest_by_key
+from meteospark.sources import files
 from meteospark.sources.schemas import AUDIT_ROWS, OBSERVATIONS
 
 PARTITION = "year_month"
@@ -53,10 +54,10 @@ def _write_sorted(rows: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def _has_files(path: str) -> bool:
-    if "://" in path:
-        return True
-    return bool(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
+def _months(spark: SparkSession, path: str) -> list[int | None]:
+    """The months that a store folder holds; None stands for rows without a time."""
+    names = [n.partition("=")[2] for n, _, _ in files.children(spark, path) if n.startswith(PARTITION + "=")]
+    return [None if n == "__HIVE_DEFAULT_PARTITION__" else int(n) for n in names]
 
 
 class Store:
@@ -74,13 +75,12 @@ class Store:
 
     def ensure(self) -> Store:
         """Create the store folder if it does not exist yet."""
-        if "://" not in self.path:
-            os.makedirs(self.path, exist_ok=True)
+        files.make_folder(self.spark, self.path)
         return self
 
     def _folder(self) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(PARTITION, T.IntegerType())])
-        if not _has_files(self.path):
+        if not _months(self.spark, self.path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 
@@ -140,25 +140,39 @@ def compacted(rows: DataFrame) -> DataFrame:
     return latest_by_key(keyed).unionByName(unkeyed)
 
 
-def compact(store: Store, work_dir: str) -> DataFrame:
-    """Rewrite the store month by month keeping the newest version of each key.
+def compact(store: Store, work_dir: str, months: list[int | None] | None = None) -> DataFrame:
+    """Rewrite months (all by default), keeping the newest version of each key.
 
-    Each month is first written whole to ``work_dir/year_month=M`` (a marker file
-    records that the copy is complete), then swapped in with a dynamic partition
-    overwrite that replaces only that month's folder.  A restart after a stop finds
-    the complete copy and repeats only the swap; a month whose copy is incomplete is
-    recompacted from the untouched original.  Compacting twice equals compacting once.
+    Each month is first written whole to a folder of ``work_dir`` that is named for the
+    files it was made from, then swapped in with a dynamic partition overwrite that
+    replaces only that month's folder.  After a stop, a complete copy is used again only if
+    the month still has those files or, stopped in the middle of the swap, none at all;
+    anything appended since leads to a new copy.  Compacting twice equals compacting once.
+
+    A store over a base table can't be compacted, since the base can't be rewritten: append
+    the base's rows to a store of its own first.
     """
+    if store.base is not None:
+        raise ValueError("a store over a base table can't be compacted; append the base to it first")
     spark = store.spark
     full = T.StructType([*store.schema.fields, T.StructField(PARTITION, T.IntegerType())])
-    months = [r[0] for r in store.read().select(PARTITION).distinct().collect()]
-    for month in sorted(months, key=lambda m: (m is None, m)):
-        label = "null" if month is None else str(month)
-        copy_dir = os.path.join(work_dir, f"month={label}")
-        done_marker = os.path.join(copy_dir, "_COPY_COMPLETE")
-        if not os.path.exists(done_marker):
+    copies = {}
+    for name, _, changed in files.children(spark, work_dir):
+        label = name.removeprefix("month=").partition("-")[0]
+        if files.exists(spark, os.path.join(work_dir, name, "_COPY_COMPLETE")):
+            copies[label] = max(copies.get(label, (0, "")), (changed, name))
+    held = {"null" if m is None else str(m): m for m in _months(spark, store.path)}
+    lost = {k: None if k == "null" else int(k) for k in copies if k not in held}
+    for label, month in sorted((held | lost).items()):
+        if months is not None and month not in months:
+            continue
+        folder = f"{PARTITION}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+        listing = repr(files.children(spark, os.path.join(store.path, folder)))
+        name = copies[label][1] if label in lost else f"month={label}-{zlib.crc32(listing.encode()):08x}"
+        copy, marker = os.path.join(work_dir, name), os.path.join(work_dir, name, "_COPY_COMPLETE")
+        if not files.exists(spark, marker):
             cond = F.col(PARTITION).isNull() if month is None else F.col(PARTITION) == month
-            compacted(store.read().where(cond)).write.mode("overwrite").parquet(copy_dir)
-            open(done_marker, "w").close()
-        _write_sorted(spark.read.schema(full).parquet(copy_dir), store.path, "overwrite")
+            compacted(store.read().where(cond)).write.mode("overwrite").parquet(copy)
+            files.create(spark, marker)
+        _write_sorted(spark.read.schema(full).parquet(copy), store.path, "overwrite")
     return store.read()

@@ -35,9 +35,11 @@ PROFILE_TABLE = "mart_city_weather_profile"
 EXTREME_TABLE = "mart_extreme_weather_events"
 
 
-def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` (replacing ``path``) and return it read back from storage."""
-    writer = df.write.mode("overwrite")
+def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` (replacing all of ``path``) and return it read back from storage.
+
+    With ``order_by``, files hold ranges of these columns in order, so readers can skip."""
+    writer = (df.orderBy(*order_by) if order_by else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -124,10 +126,8 @@ def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFram
     """
     staged = models.stage(observations)
     staged.createOrReplaceTempView(STAGING_VIEW)
-    daily = _write_read(models.daily_summary(staged), os.path.join(work_dir, DAILY_TABLE))
-    weekly = _write_read(models.weekly_trends(daily), os.path.join(work_dir, WEEKLY_TABLE))
-    profile = _write_read(models.city_profile(daily), os.path.join(work_dir, PROFILE_TABLE))
-    extreme = _write_read(models.extreme_events(daily), os.path.join(work_dir, EXTREME_TABLE))
+    daily = _write_read(models.daily_summary(staged), os.path.join(work_dir, DAILY_TABLE), order_by=["city", "record_date"])
+    weekly, profile, extreme = publish_derived(daily, work_dir)
     # The written marts are also named in the session, so SQL can query them directly.
     for name, table in ((DAILY_TABLE, daily), (WEEKLY_TABLE, weekly), (PROFILE_TABLE, profile), (EXTREME_TABLE, extreme)):
         table.createOrReplaceTempView(name)
@@ -140,6 +140,15 @@ def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFram
     }
 
 
+def publish_derived(daily: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the three marts that follow from the daily one: weekly, profile, extreme."""
+    return (
+        _write_read(models.weekly_trends(daily), os.path.join(work_dir, WEEKLY_TABLE), order_by=["city", "week_start_date"]),
+        _write_read(models.city_profile(daily), os.path.join(work_dir, PROFILE_TABLE), order_by=["city"]),
+        _write_read(models.extreme_events(daily), os.path.join(work_dir, EXTREME_TABLE), order_by=["city", "record_date"]),
+    )
+
+
 def transform_report(published: dict[str, DataFrame]) -> DataFrame:
     """Rows per published model.  Staging's count is the sum of daily record counts,
     which covers every staged row, so staging is not recomputed just to count it."""
@@ -197,7 +206,8 @@ def incremental_refresh(analytic: Store, batch: DataFrame, daily_path: str) -> D
 
     Keys never cross months, so recomputing a touched month from all its stored rows
     gives that month's exact daily rows; other month folders are left as they are
-    (dynamic partition overwrite).  Returns the daily mart after the refresh.
+    (dynamic partition overwrite).  The weekly, profile and extreme marts are then rebuilt
+    from it, beside it.  Returns the daily mart after the refresh.
     """
     spark = batch.sparkSession
     analytic.append(batch)
@@ -213,4 +223,6 @@ def incremental_refresh(analytic: Store, batch: DataFrame, daily_path: str) -> D
             .partitionBy(PARTITION)
             .parquet(daily_path)
         )
-    return spark.read.parquet(daily_path).select(*models.DAILY_COLUMNS)
+    daily = spark.read.parquet(daily_path).select(*models.DAILY_COLUMNS)
+    publish_derived(daily, os.path.dirname(daily_path))
+    return daily

@@ -237,10 +237,13 @@ def restore_analytic_from_audit(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
-def ingest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per-place report of one ingest run into both stores."""
+def ingest_run(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Per-place report of one ingest run into both stores.
+
+    ``store_dir`` holds the stores from one run to the next; without it they are new.
+    """
     work = new_work_dir(spark, "ingest_run")
-    audit, analytic = _stores(spark, root, work)
+    audit, analytic = _stores(spark, root, store_dir or work)
     return jobs.ingest_run(
         read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
         audit, analytic, os.path.join(work, "run1"),
@@ -270,10 +273,13 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     return jobs.check_suite(jobs.publish_models(_observations(spark, root), work))
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS) -> DataFrame:
-    """Ingest, transform and check: the check report with the freshness row."""
+def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS, store_dir: str | None = None) -> DataFrame:
+    """Ingest, transform and check: the check report with the freshness row.
+
+    ``store_dir`` holds the stores from one run to the next; without it they are new.
+    """
     work = new_work_dir(spark, "daily_refresh")
-    audit, analytic = _stores(spark, root, work)
+    audit, analytic = _stores(spark, root, store_dir or work)
     return jobs.daily_refresh(
         read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
         audit, analytic, as_of, work,
@@ -298,7 +304,10 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     _, analytic = _stores(spark, root, work)
     daily_path = os.path.join(work, jobs.DAILY_TABLE)
     jobs.build_daily_mart(_observations(spark, root), daily_path)
-    return jobs.incremental_refresh(analytic.ensure(), _parsed(spark, root).select(*OBSERVATION_COLUMNS), daily_path)
+    # Written once: the append samples its input before it writes, and the months are read from it.
+    batch_path = os.path.join(work, "batch")
+    _parsed(spark, root).select(*OBSERVATION_COLUMNS).write.parquet(batch_path)
+    return jobs.incremental_refresh(analytic.ensure(), spark.read.parquet(batch_path), daily_path)
 
 
 # --- streaming --------------------------------------------------------------------

@@ -29,7 +29,7 @@ from meteospark.sources.schemas import HOURLY_FIELDS
 
 ARRAYS = list(HOURLY_FIELDS)  # time, temperature_2m, ..., weathercode
 NUMERIC_ARRAYS = ARRAYS[1:]
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 CORRUPT = "_corrupt_record"
 
 REASONS = [
@@ -58,12 +58,19 @@ _TYPED = T.StructType(
 )
 # Structural read: any value of ``hourly`` kept as its raw JSON text.
 _OUTER = T.StructType([T.StructField("hourly", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _is_object_text(c: Column) -> Column:
-    trimmed = F.trim(c)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    """Whether the text is one object, with nothing but white space around it.
+
+    A parser stops after the first value, so the values are counted, as those of an array.
+    Tokens that stand for no finite number are no JSON to that count and are replaced.
+    """
+    trimmed = F.trim(c, F.lit(" \t\r\n"))
+    numbers = F.replace(F.replace(F.replace(trimmed, F.lit("NaN"), F.lit("0")), F.lit("Infinity"), F.lit("0")), F.lit("INF"), F.lit("0"))
+    values = F.json_array_length(F.concat(F.lit("["), numbers, F.lit("]")))
+    return trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(values == 1, F.lit(False))
 
 
 def _all(conds: list[Column]) -> Column:

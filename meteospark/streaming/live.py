@@ -2,16 +2,14 @@
 
 Observation rows may arrive in any order, with revisions of an hour up to a month
 late and older versions after newer ones.  ``LiveObservations`` keeps the newest
-version of every hour in Spark's state store, keyed by (city, record_date): a
-streaming aggregation holds, for each of the day's 24 hours, the preferred version
-seen so far (``min_by`` over an order key that puts the newest ``ingested_at`` first
-and breaks ties like ``latest_by_key``).  Each micro-batch therefore costs work in
-proportion to its own rows, and emits only the days that changed, each with its
-current hourly rows.  From those the ``foreachBatch`` sink appends, under the batch
-id (partitions replaced on replay, so replays are idempotent):
+version of every (city, recorded_at) in Spark's state store: a streaming aggregation
+holds the preferred version seen so far (``min_by`` over an order key that puts the
+newest ``ingested_at`` first and breaks ties like ``latest_by_key``).  Each micro-batch
+emits the keys it touched.  The ``foreachBatch`` sink appends, under the batch id
+(partitions replaced on replay, so replays are idempotent):
 
-``latest_changes``  the current hourly rows of every changed day;
-``daily_changes``   the recomputed daily rows of every changed day.
+``latest_changes``  the current version of every touched key;
+``daily_changes``   the recomputed daily rows of every touched day, from all its keys.
 
 The views read them back: the newest version per key, and per (city, record_date)
 the rows of the latest batch that touched the day (so a day whose country changed
@@ -20,8 +18,7 @@ view: an alert raised for a day that later scores 0 or NULL disappears with the
 day's next revision.
 
 No watermark is set: the stream may deliver rows in any order, and a watermark would
-drop legitimate late revisions.  State is one row per city-day.  The hourly slots
-assume the store's grain of one row per hour.
+drop legitimate late revisions.  State is one row per key.
 """
 
 from __future__ import annotations
@@ -35,18 +32,18 @@ from meteospark.functions.weather import calendar_parts, describe_code, nan_to_n
 from meteospark.operators.dedup import latest_by_key
 from meteospark.operators.store import Store
 from meteospark.plans import jobs, models
+from meteospark.sources import files
 from meteospark.sources.schemas import API_PAYLOADS, AUDIT_COLUMNS, MEASURES, OBSERVATION_COLUMNS, OBSERVATIONS
 from meteospark.sources.tables import table_path
 
 BATCH = "batch_id"
 MONTH = "year_month"
-HOURS = range(24)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table (a folder of files, or a single file) read as a file stream."""
     path = table_path(root, name)
-    if os.path.isfile(path):
+    if files.is_file(spark, path):
         # A file stream source watches a folder or a glob; this glob matches the file.
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
@@ -92,17 +89,19 @@ def _write_batch(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
     )
 
 
-def _has_data(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith(MONTH + "=") for n in os.listdir(path))
+def _has_data(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith(MONTH + "=") for name, _, _ in files.children(spark, path))
 
 
 def preference_key() -> Column:
     """Order key whose minimum is the version ``latest_by_key`` keeps.
 
-    Newest ``ingested_at`` first (as negated microseconds, which no time zone affects),
+    Newest ``ingested_at`` first (as negated microseconds, taken from its parts so that no time zone affects them),
     then the tie-break columns ascending with NaN and NULL last.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ingested_at"))
+    at = F.col("ingested_at")
+    seconds = F.datediff(F.to_date(at), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
     fields = [F.col("ingested_at").isNull().cast("int"), -micros]
     for name in (*MEASURES, "weather_code", "country", "latitude", "longitude"):
         rank = F.when(F.col(name).isNull(), F.lit(2))
@@ -123,56 +122,47 @@ class LiveObservations:
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
     @staticmethod
-    def day_state(stream: DataFrame) -> DataFrame:
-        """Streaming aggregation: per (city, record_date), the preferred version per hour."""
-        keyed = stream.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull()).withColumns(
-            {"record_date": F.to_date("recorded_at"), "_hour": F.hour("recorded_at"), "_key": preference_key(),
-             "_row": F.struct(*OBSERVATION_COLUMNS)}
-        )
-        slots = [
-            F.min_by(F.when(F.col("_hour") == h, F.col("_row")), F.when(F.col("_hour") == h, F.col("_key"))).alias(f"h{h}")
-            for h in HOURS
-        ]
-        return keyed.groupBy("city", "record_date").agg(*slots)
+    def newest_state(stream: DataFrame) -> DataFrame:
+        """Streaming aggregation: the preferred version of every (city, recorded_at)."""
+        keyed = stream.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
+        return keyed.groupBy("city", "recorded_at").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), preference_key()).alias("r"))
 
     # -- one micro-batch ---------------------------------------------------------------
 
-    def process(self, changed_days: DataFrame, batch_id: int) -> None:
-        """Write the changed days' current hours and daily rows under ``batch_id``."""
-        hours = (
-            changed_days.select(F.explode(F.array(*[F.col(f"h{h}") for h in HOURS])).alias("r"))
-            .where(F.col("r").isNotNull())
-            .select("r.*")
-            .persist()
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        """Write the touched keys' current versions and their days' rows under ``batch_id``."""
+        tag = {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
+        _write_batch(changed.select("r.*").withColumns(tag), self.latest_path, ("city", "recorded_at"))
+        if not _has_data(self.spark, self.latest_path):
+            return
+        log = self.spark.read.parquet(self.latest_path).where(F.col(BATCH) <= batch_id)
+        own = log.where(F.col(BATCH) == batch_id)
+        months = [r[0] for r in own.select(MONTH).distinct().collect()]
+        days = own.select("city", F.to_date("recorded_at").alias("_day")).distinct()
+        touched = log.where(F.col(MONTH).isin(months)).withColumn("_day", F.to_date("recorded_at")).join(days, ["city", "_day"], "left_semi")
+        daily = models.daily_summary(_stage_rows(latest_by_key(touched.select(*OBSERVATION_COLUMNS))))
+        _write_batch(
+            daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
+            self.daily_path,
+            ("city", "record_date"),
         )
-        try:
-            tag = {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
-            _write_batch(hours.withColumns(tag), self.latest_path, ("city", "recorded_at"))
-            daily = models.daily_summary(_stage_rows(hours))
-            _write_batch(
-                daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
-                self.daily_path,
-                ("city", "record_date"),
-            )
-        finally:
-            hours.unpersist()
 
     # -- running and views -------------------------------------------------------------
 
-    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
-        """Run the stream; see ``run_stream`` for ``trigger``."""
-        writer = self.day_state(stream).writeStream.outputMode("update").foreachBatch(self.process)
-        run_stream(writer, self.checkpoint, trigger, self.spark)
+    def run(self, stream: DataFrame, trigger: dict | None = None, state_partitions: int | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger`` and ``state_partitions``."""
+        writer = self.newest_state(stream).writeStream.outputMode("update").foreachBatch(self.process)
+        run_stream(writer, self.checkpoint, trigger, self.spark, state_partitions)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
-        if not _has_data(self.latest_path):
+        if not _has_data(self.spark, self.latest_path):
             return self.spark.createDataFrame([], OBSERVATIONS)
         return latest_by_key(self.spark.read.parquet(self.latest_path).select(*OBSERVATION_COLUMNS))
 
     def daily_view(self) -> DataFrame:
         """Current daily summary: per (city, record_date), the rows of its latest batch."""
-        if not _has_data(self.daily_path):
+        if not _has_data(self.spark, self.daily_path):
             return models.daily_summary(_stage_rows(self.spark.createDataFrame([], OBSERVATIONS)))
         daily = self.spark.read.parquet(self.daily_path)
         w = Window.partitionBy("city", "record_date")
@@ -207,8 +197,8 @@ class LiveCityFreshness:
         self.path = os.path.join(work_dir, "city_freshness_changes")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
-    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
-        """Run the stream; see ``run_stream`` for ``trigger``."""
+    def run(self, stream: DataFrame, trigger: dict | None = None, state_partitions: int | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger`` and ``state_partitions``."""
         agg = stream.where(F.col("city").isNotNull()).groupBy("city").agg(
             F.max("ingested_at").alias("newest_ingested_at"),
             F.max("recorded_at").alias("newest_recorded_at"),
@@ -224,7 +214,7 @@ class LiveCityFreshness:
                 .parquet(self.path)
             )
 
-        run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger, self.spark)
+        run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger, self.spark, state_partitions)
 
     def view(self) -> DataFrame:
         changes = self.spark.read.parquet(self.path)
@@ -257,7 +247,7 @@ class LiveIngest:
         # replay after a failure does not append them twice.  The audit insert needs no
         # marker: it only ever adds keys the store lacks.
         marker = os.path.join(self.work_dir, "analytic_loaded", f"batch={batch_id}")
-        done = os.path.exists(marker)
+        done = files.exists(self.spark, marker)
         jobs.ingest_run(
             batch.select(*API_PAYLOADS.fieldNames()),
             self.locations,
@@ -267,8 +257,7 @@ class LiveIngest:
             append_analytic=not done,
         )
         if not done:
-            os.makedirs(os.path.dirname(marker), exist_ok=True)
-            open(marker, "w").close()
+            files.create(self.spark, marker)
 
     def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
         """Run the stream; see ``run_stream`` for ``trigger``."""
