@@ -75,7 +75,7 @@ class ContextModel:
         joined = [np.frombuffer(b"".join(map(prepared, texts[k])) or START, np.uint8) for k in self.languages]
         self.codes: list[Table] = []
         self.escapes: list[Table] = []
-        for order in range(ORDER + 1):
+        for order in range(ORDER + 1 if joined else 0):
             found = [np.unique(grams(data, order + 1), return_counts=True) for data in joined]
             keys = np.unique(np.concatenate([k for k, _ in found]))
             contexts = np.unique(keys >> np.uint64(8))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.runtime import stored
+from meteospark.llm.runtime import bounded, stored
 
 #: Relative error of the sketches: 32 registers, which fit in 32 bytes for a line.
 SKETCH_ERROR = 0.2
@@ -72,6 +72,7 @@ def remove_shared_lines(
     lines = docs.select(key.alias("document"), F.posexplode(F.split(text_col, "\n")).alias("at", "text")).select("document", "at", line_key(F.col("text")).alias("line"))
     repeats = lines.join(shared, "line").where(~F.struct("document", "at").eqNullSafe(F.col("first")))
     removed = stored(repeats.groupBy("document").agg(F.collect_set("at").alias("removed")), "repeated_lines")
+    removed = bounded(removed, "removed")
 
     # The whole row travels as one column, so none of its names can clash.
     rows = docs.select(F.struct("*").alias("row"), key.alias("document"))

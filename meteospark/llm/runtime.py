@@ -53,12 +53,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A stored table of ids, marked for sending to all tasks if it has at most ``most`` rows.
+def bounded(rows: DataFrame, list_col: str | None = None, most: int = 1_000_000) -> DataFrame:
+    """A stored table of ids, marked for sending to all tasks if it has at most ``most``.
 
     That spares the shuffle of the texts it is joined with; larger tables are shuffled.
+    With ``list_col``, the members of that column's lists count as well.
     """
-    return F.broadcast(ids) if ids.count() <= most else ids
+    size = F.count("*") if list_col is None else F.count("*") + F.sum(F.size(list_col))
+    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= most else rows
 
 
 def vocabulary_file(folder: str | None, name: str) -> bytes:
