@@ -150,8 +150,8 @@ def apply_quality_rules(
     judged = measured.where(~F.col("base_failed"))
     by_group = judged.groupBy("group").agg(F.count("*").alias("n"), *usual).where(F.col("n") >= least_documents).drop("n")
     overall = judged.agg(*[u.alias(f"all_{c}") for u, c in zip(usual, DOUBLES)])
-    # One row of medians over all documents joins every row; the others join by group.
-    found = measured.join(by_group, "group", "left").join(F.broadcast(overall), how="left")
+    # One row for each language or script, and one for all: small enough to send to all tasks.
+    found = measured.join(F.broadcast(by_group), "group", "left").join(F.broadcast(overall), how="left")
     median = {c: F.coalesce(F.col(f"usual_{c}"), F.col(f"all_{c}")) for c in DOUBLES}
     fits = (
         (F.col("chars_per_token") >= least_chars * median["chars_per_token"])

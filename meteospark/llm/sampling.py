@@ -14,6 +14,7 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int, key: str = "doc
     """
     spread = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
     counts = rows.groupBy(label).agg(F.count("*").alias("_all"))
-    near = rows.join(counts, label).where(spread * F.col("_all") < 1.5 * per_label + 20)
+    # One row for each label: sent to all tasks, so that only chosen rows are shuffled.
+    near = rows.join(F.broadcast(counts), label).where(spread * F.col("_all") < 1.5 * per_label + 20)
     order = Window.partitionBy(label).orderBy(spread, key)
     return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank", "_all")
