@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm.line_dedup import remove_shared_lines
+from meteospark.llm.line_dedup import document_key, remove_shared_lines
 from meteospark.llm.near_dedup import near_duplicates
 from meteospark.llm.packing import pack_documents
 from meteospark.llm.quality import apply_quality_rules
@@ -19,22 +19,26 @@ from meteospark.llm.runtime import bounded, stored
 from meteospark.llm.toxicity import fit_toxicity_model, is_toxic, score_toxicity
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among the chosen ones, with all their columns."""
-    return docs.join(bounded(stored(chosen.select("doc_id"), "chosen")), "doc_id", "left_semi").select(*docs.columns)
+def with_row(docs: DataFrame) -> DataFrame:
+    """Texts and languages, with the whole document as the column ``row``.
+
+    It stands for the id in operators that return one row per id, so a verdict comes back
+    with its document and no join has to find it, whatever the ids.
+    """
+    return docs.select(F.struct("*").alias("row"), "text", "lang")
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return only(docs, apply_quality_rules(docs).where("kept"))
+    """Drops documents that the quality rules reject; null and empty texts are among them."""
+    return apply_quality_rules(with_row(docs), id_col="row").where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents whose toxicity reaches the threshold of their language."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = fit_toxicity_model(docs, labels)
-    scored = score_toxicity(docs.withColumn("key", F.struct("doc_id", "lang")), model, "key").select("key.*", "score")
-    return only(docs, scored.where(~is_toxic(F.col("score"), F.col("lang"), model)))
+    scored = score_toxicity(with_row(docs), model, id_col="row")
+    return scored.where(~is_toxic(F.col("score"), F.col("row.lang"), model)).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,8 +48,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return only(docs, near_duplicates(docs).where("kept"))
+    """Keeps one document of each group of near copies.
+
+    Documents are told apart by id and text, so a repeated or missing id loses none.
+    """
+    key = document_key("doc_id", "text")
+    copies = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key").where(~F.col("kept"))
+    copies = bounded(stored(copies.select("key").distinct(), "near_copies"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("document"))
+    return rows.join(copies, rows["document"].eqNullSafe(copies["key"]), "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

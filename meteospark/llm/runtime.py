@@ -1,7 +1,6 @@
 """What the text operators share: shipping code, scratch tables, and passes over texts.
 
-``map_texts`` and ``filter_texts`` run a Python function over batches of texts inside
-tasks.  A batch is cut so that it holds a bounded number of bytes, whatever the number
+``map_texts`` runs a Python function over batches of texts inside tasks.  A batch is cut so that it holds a bounded number of bytes, whatever the number
 of rows, so a run of very long documents doesn't outgrow a worker's memory.
 """
 
@@ -114,18 +113,3 @@ def map_texts(
                 )
 
     return narrow.mapInArrow(run, schema)
-
-
-def filter_texts(docs: DataFrame, make: Callable[[], Callable[[list], list]], text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, for whose text the made function says True."""
-    ship_package(docs.sparkSession)
-    at = docs.columns.index(text_col)
-
-    def run(batches):
-        keeps = make()
-        for batch in batches:
-            for start, stop in slices(batch.column(at)):
-                part = batch.slice(start, stop - start)
-                yield part.filter(pa.array(keeps(part.column(at).to_pylist()), pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
