@@ -1,7 +1,8 @@
 """What the text operators share: shipping code, scratch tables, and passes over texts.
 
-``map_texts`` runs a Python function over batches of texts inside tasks.  A batch is cut so that it holds a bounded number of bytes, whatever the number
-of rows, so a run of very long documents doesn't outgrow a worker's memory.
+``map_texts`` runs a Python function over batches of texts inside tasks.  A batch is cut so
+that it holds a bounded number of bytes, whatever the number of rows, so a run of very long
+documents doesn't outgrow a worker's memory.
 """
 
 from __future__ import annotations
