@@ -14,6 +14,29 @@ from meteospark.functions.severity import DEFAULT_RULES
 from meteospark.sources.schemas import AUDIT_DECIMALS, OBSERVATION_COLUMNS
 
 
+def first_cities(observations: DataFrame, limit: int = 20) -> DataFrame:
+    """Stored rows of the first ``limit`` cities by name, all that ``condition_counts`` needs.
+
+    Every city gives a count, so later ones can't be reported.  Finding the names first
+    spares finding the newest versions of the whole store.
+    """
+    return _of_first(observations.where("recorded_at is not null"), limit, {"city": F.col("city")}, [F.col("city").asc()])
+
+
+def first_days(observations: DataFrame, limit: int = 10) -> DataFrame:
+    """Stored rows of the first ``limit`` days by city, newest first, all that ``latest_days`` needs."""
+    keys = {"city": F.col("city"), "day": F.to_date("recorded_at")}
+    return _of_first(observations, limit, keys, [F.col("city").asc(), F.col("day").desc()])
+
+
+def _of_first(rows: DataFrame, limit: int, keys: dict, order: list) -> DataFrame:
+    named = [value.alias(name) for name, value in keys.items()]
+    chosen = rows.select(*named).dropna().distinct().orderBy(*order).limit(limit)
+    # ``limit`` rows at most are sent to all tasks.
+    same = F.struct(*named) == F.col("chosen")
+    return rows.join(F.broadcast(chosen.select(F.struct(*keys).alias("chosen"))), same, "left_semi")
+
+
 def condition_counts(staged: DataFrame, limit: int = 20) -> DataFrame:
     """Hourly rows per (city, label), first ``limit`` rows by city, then count desc."""
     counts = staged.groupBy("city", "weather_description").agg(F.count(F.lit(1)).alias("n"))

@@ -91,12 +91,13 @@ def code_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_counts(spark: SparkSession, root: str) -> DataFrame:
     """First 20 (city, label) hourly counts by city, then count descending."""
-    return reports.condition_counts(staging(spark, root))
+    return reports.condition_counts(models.stage(reports.first_cities(_observations(spark, root))))
 
 
 def latest_days(spark: SparkSession, root: str) -> DataFrame:
     """First 10 daily rows by city, newest date first."""
-    return reports.latest_days(_daily(spark, root))
+    first = reports.first_days(_observations(spark, root))
+    return reports.latest_days(models.daily_summary(models.stage(first)))
 
 
 def check_freshness(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS) -> DataFrame:

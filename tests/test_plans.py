@@ -8,6 +8,7 @@ import pytest
 
 from meteospark import runs
 from meteospark.operators import store as ST
+from meteospark.plans import models, reports
 from meteospark.session import new_work_dir
 from meteospark.sources.tables import read_table
 
@@ -47,3 +48,14 @@ def test_month_reads_prune_store_folders(spark, small_root):
     plan = plan_text(store.read_months([202407]))
     assert "PartitionFilters: [isnotnull(year_month" in plan and "202407" in plan
     assert "PushedFilters: [IsNotNull(recorded_at), GreaterThanOrEqual(recorded_at" in plan
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_short_reports_need_only_the_rows_they_narrow_to(spark, request, folder):
+    stored = read_table(spark, request.getfixturevalue(folder), "observations")
+    cities, days = reports.first_cities(stored, 2), reports.first_days(stored, 3)
+    assert cities.select("city").distinct().count() == 2
+    assert days.selectExpr("city", "to_date(recorded_at)").distinct().count() == 3
+    assert reports.condition_counts(models.stage(cities), 2).collect() == reports.condition_counts(models.stage(stored), 2).collect()
+    narrow, whole = (reports.latest_days(models.daily_summary(models.stage(rows)), 3).collect() for rows in (days, stored))
+    assert narrow == whole
