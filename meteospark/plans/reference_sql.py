@@ -34,6 +34,10 @@ MODELS = {
     "repeated_responses": ("plans/repeated_responses.sql", []),
     "layer_validation": ("plans/layer_validation.sql", ["mart_daily_weather_summary"]),
     "store_divergence": ("plans/store_divergence.sql", ["latest_observations"]),
+    "store_gaps": ("plans/store_gaps.sql", []),
+    "extreme_spells": ("plans/extreme_spells.sql", ["daily_severity"]),
+    "forecast_accuracy": ("plans/forecast_accuracy.sql", ["latest_observations"]),
+    "payload_coverage": ("plans/payload_coverage.sql", ["audit_checked"]),
     "location_list": ("sources/location_list.sql", []),
     "plan_requests": ("sources/plan_requests.sql", []),
     "backfill_requests": ("sources/backfill_requests.sql", []),
@@ -73,6 +77,10 @@ QUERIES = {
     "repeated_responses": "repeated_responses",
     "layer_validation": "layer_validation",
     "store_divergence": "store_divergence",
+    "store_gaps": "store_gaps",
+    "extreme_spells": "extreme_spells",
+    "forecast_accuracy": "forecast_accuracy",
+    "payload_coverage": "payload_coverage",
     "location_list": "location_list",
     "plan_requests": "plan_requests",
     "backfill_requests": "backfill_requests",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.rounding import to_decimal
 from meteospark.functions.severity import DEFAULT_RULES
+from meteospark.functions.weather import nan_to_null
 from meteospark.sources.schemas import AUDIT_DECIMALS, OBSERVATION_COLUMNS
 
 
@@ -227,3 +228,46 @@ def approx_dominant_weather(staged: DataFrame, max_items_tracked: int = 16) -> D
         F.col("top")[0]["count"].cast("bigint").alias("dominant_count"),
         "n",
     )
+
+
+def extreme_spells(severity: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Unbroken runs of days on which a flag is true, per (city, country) and flag.
+
+    ``severity`` holds one row per day with a column per flag.  Days of one run share the
+    difference between their date and their rank.  A group holds a place's days, so its size
+    is bounded by the stored time span.
+    """
+    fired = F.array_compact(F.array(*[F.when(F.col(r.name), F.lit(r.name)) for r in rules]))
+    days = severity.select("city", "country", "record_date", F.explode(fired).alias("flag"))
+    rank = F.row_number().over(Window.partitionBy("city", "country", "flag").orderBy("record_date"))
+    spells = days.withColumn("_spell", F.date_sub("record_date", rank)).groupBy("city", "country", "flag", "_spell")
+    return spells.agg(F.min("record_date").alias("start_date"), F.max("record_date").alias("end_date"), F.count("*").alias("days")).drop("_spell")
+
+
+def forecast_accuracy(observations: DataFrame, latest: DataFrame, utc_offset_hours: int = 3) -> DataFrame:
+    """How far stored forecasts were off the value stored once their hour had begun, by lead time.
+
+    ``latest`` holds the newest version of each hour.  Hours are local wall time,
+    ``utc_offset_hours`` ahead of the ingest clock.  The median is exact; its state holds the
+    distinct differences of a lead time, which the measuring scale bounds.
+    """
+    begins = F.col("recorded_at") - F.make_dt_interval(hours=F.lit(utc_offset_hours))
+    forecasts = observations.where(F.col("city").isNotNull() & (begins > F.col("ingested_at"))).distinct()
+    outcome = latest.select(
+        "city", "recorded_at", F.col("ingested_at").alias("seen_at"), F.col("temperature_c").alias("temperature"), F.col("precipitation_mm").alias("rain")
+    )
+    lead = begins - F.col("ingested_at")
+    said, fell = nan_to_null("precipitation_mm") > 0, nan_to_null("rain") > 0
+    pairs = forecasts.join(outcome, ["city", "recorded_at"]).where(F.col("seen_at") >= begins)
+    return pairs.select(
+        (F.extract(F.lit("DAY"), lead) * 24 + F.extract(F.lit("HOUR"), lead)).cast("int").alias("lead_hours"),
+        F.abs(nan_to_null("temperature_c") - nan_to_null("temperature")).alias("error"),
+        said.alias("said"),
+        fell.alias("fell"),
+    ).groupBy("lead_hours").agg(
+        F.count("*").alias("forecasts"),
+        F.median("error").alias("temp_median_error_c"),
+        F.count_if(F.col("said") & F.col("fell")).alias("rain_hits"),
+        F.count_if(~F.col("said") & F.col("fell")).alias("rain_misses"),
+        F.count_if(F.col("said") & ~F.col("fell")).alias("false_alarms"),
+    )

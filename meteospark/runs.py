@@ -18,7 +18,7 @@ from meteospark.operators import audit as A
 from meteospark.operators import quality as Q
 from meteospark.operators import store as ST
 from meteospark.operators.dedup import latest_by_key as dedup
-from meteospark.plans import jobs, models, reports
+from meteospark.plans import coverage, jobs, models, reports
 from meteospark.session import new_work_dir
 from meteospark.sources import payloads as P
 from meteospark.sources import requests as RQ
@@ -27,6 +27,8 @@ from meteospark.sources.tables import read_table
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 8, 1)
 DEFAULT_AS_OF_TS = dt.datetime(2024, 8, 1, 6, 30, 0)
+# When all responses of that day's run have arrived.
+DEFAULT_REFRESH_TS = dt.datetime(2024, 8, 1, 12, 0, 0)
 DEFAULT_BACKFILL = (dt.date(2024, 5, 1), dt.date(2024, 7, 31))
 
 
@@ -130,6 +132,29 @@ def severity_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.severity_level_counts(extreme_events(spark, root))
 
 
+def extreme_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Heatwaves and other runs of extreme days, with their length."""
+    return reports.extreme_spells(severity_all_days(spark, root))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of stored forecasts by lead time."""
+    observations = _observations(spark, root)
+    return reports.forecast_accuracy(observations, dedup(observations))
+
+
+def store_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that the analytic store lacks, per place and month."""
+    return coverage.store_gaps(_observations(spark, root), read_table(spark, root, "locations"))
+
+
+def payload_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """What each response of the run adds to the audit store."""
+    path = os.path.join(new_work_dir(spark, "payload_coverage"), "batch")
+    _parsed(spark, root).write.parquet(path)
+    return coverage.payload_coverage(read_table(spark, root, "api_payloads"), spark.read.parquet(path), read_table(spark, root, "audit_rows"))
+
+
 def repeated_responses(spark: SparkSession, root: str) -> DataFrame:
     """Responses fetched more than once with identical bodies."""
     return reports.repeated_responses(read_table(spark, root, "api_payloads"))
@@ -274,7 +299,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     return jobs.check_suite(jobs.publish_models(_observations(spark, root), work))
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF_TS, store_dir: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_REFRESH_TS, store_dir: str | None = None) -> DataFrame:
     """Ingest, transform and check: the check report with the freshness row.
 
     ``store_dir`` holds the stores from one run to the next; without it they are new.
