@@ -140,6 +140,16 @@ def compacted(rows: DataFrame) -> DataFrame:
     return latest_by_key(keyed).unionByName(unkeyed)
 
 
+def _complete_copies(spark: SparkSession, work_dir: str) -> dict[str, tuple[int, str]]:
+    """The newest whole copy of each month in ``work_dir``: its time of change and name."""
+    copies = {}
+    for name, _, changed in files.children(spark, work_dir):
+        label = name.removeprefix("month=").partition("-")[0]
+        if files.exists(spark, os.path.join(work_dir, name, "_COPY_COMPLETE")):
+            copies[label] = max(copies.get(label, (0, "")), (changed, name))
+    return copies
+
+
 def compact(store: Store, work_dir: str, months: list[int | None] | None = None) -> DataFrame:
     """Rewrite months (all by default), keeping the newest version of each key.
 
@@ -156,11 +166,7 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
         raise ValueError("a store over a base table can't be compacted; append the base to it first")
     spark = store.spark
     full = T.StructType([*store.schema.fields, T.StructField(PARTITION, T.IntegerType())])
-    copies = {}
-    for name, _, changed in files.children(spark, work_dir):
-        label = name.removeprefix("month=").partition("-")[0]
-        if files.exists(spark, os.path.join(work_dir, name, "_COPY_COMPLETE")):
-            copies[label] = max(copies.get(label, (0, "")), (changed, name))
+    copies = _complete_copies(spark, work_dir)
     held = {"null" if m is None else str(m): m for m in _months(spark, store.path)}
     lost = {k: None if k == "null" else int(k) for k in copies if k not in held}
     for label, month in sorted((held | lost).items()):
@@ -176,3 +182,30 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
             files.create(spark, marker)
         _write_sorted(spark.read.schema(full).parquet(copy), store.path, "overwrite")
     return store.read()
+
+
+def compact_months(store: Store, work_dir: str, months: list[int] | None = None) -> DataFrame:
+    """Compact those of ``months`` (all by default) that hold superseded rows; report per month.
+
+    One row per month of the store: its rows before and after, and whether it was rewritten.
+    Months without superseded rows, other months and rows without a time keep their files.
+    A swap that an earlier run left half done, with the month's folder gone, is finished first.
+    """
+    spark = store.spark
+    gone = {int(c) for c in _complete_copies(spark, work_dir) if c != "null"} - set(_months(spark, store.path))
+    if gone:
+        compact(store, work_dir, sorted(gone))
+    keyed = F.col("city").isNotNull() & F.col("recorded_at").isNotNull()
+    per_hour = store.read().groupBy(PARTITION, "city", "recorded_at").agg(F.count("*").alias("n"))
+    # A few numbers for each month; the number of months doesn't depend on the rows.
+    sizes = per_hour.groupBy(PARTITION).agg(
+        F.sum("n").alias("rows_before"), F.sum(F.when(keyed, F.col("n") - 1).otherwise(0)).alias("superseded")
+    ).collect()
+    chosen = [r[PARTITION] for r in sizes if r.superseded and (months is None or r[PARTITION] in months)]
+    if chosen:
+        compact(store, work_dir, chosen)
+    before = spark.createDataFrame([(r[PARTITION], r.rows_before) for r in sizes], f"{PARTITION} int, rows_before bigint")
+    after = store.read().groupBy(F.col(PARTITION).alias("month")).agg(F.count("*").alias("rows_after"))
+    return before.join(after, F.col(PARTITION).eqNullSafe(F.col("month"))).select(
+        PARTITION, "rows_before", "rows_after", (F.col("rows_after") < F.col("rows_before")).alias("rewritten")
+    )

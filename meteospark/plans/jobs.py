@@ -20,6 +20,8 @@ from meteospark.operators import quality as Q
 from meteospark.operators.store import PARTITION, Store, with_year_month
 from meteospark.plans import models
 from meteospark.sources import payloads as P
+from meteospark.sources.http import Transport, fetch_payloads
+from meteospark.sources.requests import with_position
 from meteospark.sources.schemas import AUDIT_COLUMNS
 
 REPORT_COLUMNS = [
@@ -118,6 +120,47 @@ def ingest_run(
     return _write_read(report, os.path.join(work_dir, "report"))
 
 
+def fetch_run(
+    requests: DataFrame,
+    url: str,
+    locations: DataFrame,
+    audit: Store,
+    analytic: Store,
+    work_dir: str,
+    transport: Transport | None = None,
+    parallelism: int = 4,
+    pause_s: float = 1.0,
+) -> DataFrame:
+    """Fetch planned requests, store every response, load both stores; report per request.
+
+    Responses, failed ones included, are written to ``work_dir/responses`` before anything
+    is loaded, so a run that stops later can load them with ``ingest_run`` and needn't ask
+    the service again.  Backfill requests work the same way.
+    """
+    fetched = fetch_payloads(with_position(requests, locations), url, transport, parallelism, pause_s)
+    responses = _write_read(fetched, os.path.join(work_dir, "responses"))
+    ingest_run(responses, locations, audit, analytic, work_dir)
+    spark = requests.sparkSession
+    batch, inserted, refused = (spark.read.parquet(os.path.join(work_dir, part)) for part in ("batch", "audit_new", "quarantine"))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("payload_id").agg(F.count("*").alias(name))
+
+    return (
+        responses.select("payload_id", "location_id", "start_date", "end_date", "http_status")
+        .join(locations.select("location_id", "city"), "location_id", "left")
+        .join(refused.select("payload_id", "reason"), "payload_id", "left")
+        .join(counted(batch, "rows_parsed"), "payload_id", "left")
+        .join(counted(A.audit_rejects(batch), "audit_refused"), "payload_id", "left")
+        .join(counted(inserted, "audit_inserted"), "payload_id", "left")
+        .fillna(0, ["rows_parsed", "audit_refused", "audit_inserted"])
+        .select(
+            "location_id", "city", "start_date", "end_date", "http_status", "reason", "rows_parsed", "audit_refused", "audit_inserted",
+            F.col("rows_parsed").alias("analytic_appended"),
+        )
+    )
+
+
 def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFrame]:
     """Publish staging as a view and write the four marts (also named as views), daily first.
 

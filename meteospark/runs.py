@@ -20,6 +20,7 @@ from meteospark.operators import store as ST
 from meteospark.operators.dedup import latest_by_key as dedup
 from meteospark.plans import coverage, jobs, models, reports
 from meteospark.session import new_work_dir
+from meteospark.sources import files
 from meteospark.sources import payloads as P
 from meteospark.sources import requests as RQ
 from meteospark.sources.schemas import API_PAYLOADS, AUDIT_COLUMNS, OBSERVATION_COLUMNS, OBSERVATIONS
@@ -324,6 +325,41 @@ def compaction(spark: SparkSession, root: str) -> DataFrame:
     return ST.compact(store, os.path.join(work, "compaction_copies"))
 
 
+def compact_months(spark: SparkSession, root: str, months: list[int] | None = None, store_dir: str | None = None) -> DataFrame:
+    """Rows per month before and after merging superseded versions in the chosen months.
+
+    ``store_dir`` holds an analytic store from earlier runs; without it, or while it is
+    empty, the stored table is loaded into it first.
+    """
+    folder = store_dir or new_work_dir(spark, "compact_months")
+    store = ST.analytic_store(spark, os.path.join(folder, "analytic_store")).ensure()
+    work = os.path.join(folder, "compaction_copies")
+    if not files.children(spark, store.path) and not files.children(spark, work):
+        store.append(_observations(spark, root))
+    return ST.compact_months(store, work, months)
+
+
+def fetch_run(
+    spark: SparkSession,
+    root: str,
+    url: str,
+    as_of: dt.date = DEFAULT_AS_OF_DATE,
+    store_dir: str | None = None,
+    requests: DataFrame | None = None,
+    transport=None,
+    pause_s: float = 1.0,
+) -> DataFrame:
+    """Plan, fetch, store and load one run's responses; report per request.
+
+    ``requests`` replaces the planned ones, for example with a backfill.  ``store_dir`` holds
+    the stores from one run to the next; without it they are new.
+    """
+    work = new_work_dir(spark, "fetch_run")
+    audit, analytic = _stores(spark, root, store_dir or work)
+    planned = plan_requests(spark, root, as_of) if requests is None else requests
+    return jobs.fetch_run(planned, url, read_table(spark, root, "locations"), audit, analytic, work, transport, pause_s=pause_s)
+
+
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily mart after the run's batch, recomputing only the touched months."""
     work = new_work_dir(spark, "incremental_refresh")

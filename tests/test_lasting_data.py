@@ -97,3 +97,38 @@ def test_newest_versions_of_the_stream_match_the_batch(spark, odd_root, tmp_path
     live.run(spark.readStream.schema(OBSERVATIONS).parquet(source))
     assert live.latest_view().exceptAll(latest_by_key(rows)).count() == 0
     assert live.latest_view().count() == latest_by_key(rows).count()
+
+
+def test_only_months_with_superseded_rows_are_rewritten(spark, odd_root, tmp_path):
+    rows = read_table(spark, odd_root, "observations")
+    month = 202407
+    report = {r.year_month: r for r in runs.compact_months(spark, odd_root, [month], str(tmp_path)).collect()}
+    assert [m for m, r in report.items() if r.rewritten] == [month]
+    assert sum(r.rows_before for r in report.values()) == rows.count()
+    store = analytic_store(spark, str(tmp_path / "analytic_store"))
+    assert latest_by_key(store.read().select(*rows.columns)).exceptAll(latest_by_key(rows)).count() == 0
+    assert store.read().where("city is null").count() == rows.where("city is null").count()
+    everything = runs.compact_months(spark, odd_root, None, str(tmp_path)).collect()
+    assert any(r.rewritten for r in everything) and not any(r.rewritten for r in everything if r.year_month in (month, None))
+    assert not any(r.rewritten for r in runs.compact_months(spark, odd_root, None, str(tmp_path)).collect())
+
+
+def test_fetched_responses_reach_both_stores(spark, small_root, tmp_path):
+    def transport(url, params, row):
+        # Invented answers: one place fails, the others report one hour.
+        if row["location_id"] % 2:
+            return 500, None, "server error"
+        start = params["start_date"]
+        return 200, (
+            '{"hourly": {"time": ["%sT00:00"], "temperature_2m": [1.5], "relative_humidity_2m": [50], '
+            '"precipitation": [0], "wind_speed_10m": [3], "weathercode": [1]}}' % start
+        ), None
+
+    options = {"url": "https://weather.invalid/v1", "store_dir": str(tmp_path), "transport": transport, "pause_s": 0.0}
+    planned = runs.backfill_requests(spark, small_root, dt.date(2031, 1, 1), dt.date(2031, 2, 10))
+    first = runs.fetch_run(spark, small_root, requests=planned, **options).collect()
+    assert len(first) == planned.count()
+    assert {(r.reason, r.rows_parsed) for r in first} == {("http_error", 0), (None, 1)}
+    assert all(r.audit_inserted + r.audit_refused == r.rows_parsed for r in first)
+    again = runs.fetch_run(spark, small_root, requests=planned, **options).collect()
+    assert sum(r.audit_inserted for r in again) == 0
