@@ -29,12 +29,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables", help="folder holding locations, observations, audit_rows, api_payloads")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--store-dir", help="folder that keeps the stores from one run to the next, for jobs that load them")
+    parser.add_argument("--url", help="address of the weather service, for fetch_run")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
+    options = {name: value for name in ("store_dir", "url") if (value := getattr(args, name)) is not None}
+    taken = inspect.signature(getattr(runs, args.job)).parameters
+    if unknown := [name for name in options if name not in taken]:
+        parser.error(f"{args.job} does not take {unknown[0]}")
+    if "url" in taken and "url" not in options:
+        parser.error(f"{args.job} needs --url")
 
     spark = build_session(args.master, f"meteospark-{args.job}")
-    result = getattr(runs, args.job)(spark, args.tables)
+    result = getattr(runs, args.job)(spark, args.tables, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -161,13 +161,16 @@ def fetch_run(
     )
 
 
-def publish_models(observations: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+def publish_models(observations: DataFrame, work_dir: str, store_staged: bool = False) -> dict[str, DataFrame]:
     """Publish staging as a view and write the four marts (also named as views), daily first.
 
     The weekly, profile and extreme marts read the written daily table, so the
-    deduplication and the daily aggregation run once.
+    deduplication and the daily aggregation run once.  With ``store_staged`` the staging view
+    reads written rows, so that checks over it don't deduplicate the store again.
     """
     staged = models.stage(observations)
+    if store_staged:
+        staged = _write_read(staged, os.path.join(work_dir, STAGING_VIEW))
     staged.createOrReplaceTempView(STAGING_VIEW)
     daily = _write_read(models.daily_summary(staged), os.path.join(work_dir, DAILY_TABLE), order_by=["city", "record_date"])
     weekly, profile, extreme = publish_derived(daily, work_dir)
@@ -233,7 +236,7 @@ def daily_refresh(
     """
     ingest_run(payloads, locations, audit, analytic, os.path.join(work_dir, "ingest"))
     store_rows = analytic.read().drop(PARTITION)
-    published = publish_models(store_rows, os.path.join(work_dir, "models"))
+    published = publish_models(store_rows, os.path.join(work_dir, "models"), store_staged=True)
     report = check_suite(published).unionByName(Q.freshness_as_check(Q.freshness(store_rows, as_of)))
     return _write_read(report, os.path.join(work_dir, "check_report"))
 

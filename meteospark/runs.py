@@ -297,7 +297,7 @@ def transform_run(spark: SparkSession, root: str) -> DataFrame:
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
     """The 22 declared checks over freshly published models."""
     work = new_work_dir(spark, "check_suite")
-    return jobs.check_suite(jobs.publish_models(_observations(spark, root), work))
+    return jobs.check_suite(jobs.publish_models(_observations(spark, root), work, store_staged=True))
 
 
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_REFRESH_TS, store_dir: str | None = None) -> DataFrame:
