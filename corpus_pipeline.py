@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm.line_dedup import document_key, remove_shared_lines
+from meteospark.llm.line_dedup import remove_shared_lines
 from meteospark.llm.near_dedup import near_duplicates
 from meteospark.llm.packing import pack_documents
 from meteospark.llm.quality import apply_quality_rules
@@ -50,13 +50,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near copies.
 
-    Documents are told apart by id and text, so a repeated or missing id loses none.
+    That is the one with the smallest id.  Every row has a number of its own, written down
+    with it, so one row stays as well where ids are repeated or missing.
     """
-    key = document_key("doc_id", "text")
-    copies = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key").where(~F.col("kept"))
-    copies = bounded(stored(copies.select("key").distinct(), "near_copies"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("document"))
-    return rows.join(copies, rows["document"].eqNullSafe(copies["key"]), "left_anti").select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    key = F.struct("row.doc_id", "number")
+    copies = near_duplicates(rows.select(key.alias("key"), "row.text"), id_col="key").where(~F.col("kept"))
+    copies = bounded(stored(copies.select("key.number"), "near_copies"))
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

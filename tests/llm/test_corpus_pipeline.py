@@ -36,6 +36,13 @@ def test_stages_keep_clean_documents_whatever_their_ids(spark, small_root, docum
     assert packed.agg({"length": "sum"}).first()[0] == sum(r.doc_tokens for r in packed.where("start = 0").collect())
 
 
+def test_one_of_equal_rows_stays(spark, small_root):
+    rows = [(1, prose(1))] * 3 + [(None, prose(2))] * 2 + [(None, prose(3)), (4, prose(3)), (5, prose(5)), (5, prose(6))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x", None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small_root).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(i) for i in (1, 2, 3, 5, 6))
+
+
 def test_stages_take_an_empty_table(spark, small_root, documents):
     docs = documents.limit(0)
     for name, stage in corpus_pipeline.STAGES:
