@@ -125,7 +125,6 @@ def apply_quality_rules(
     least_chars: float = 0.82,
     least_entropy: float = 0.82,
     more_partial: float = 0.2,
-    least_documents: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -134,9 +133,10 @@ def apply_quality_rules(
     A document is kept if it passes the base rules and, compared with the median of its
     language, has at least ``least_chars`` times the characters per token, at least
     ``least_entropy`` times the entropy, and a share of partial characters that is not more
-    than ``more_partial`` above.  Documents without a language go by their script; groups of
-    fewer than ``least_documents`` go by the median of all.  Null texts count as empty and
-    fail.  Repeated rows are judged alike; an empty table gives an empty result.
+    than ``more_partial`` above.  Documents without a language go by their script.  A rare
+    language has its own median too, as those of others say nothing about it.  Null texts
+    count as empty and fail.  Repeated rows are judged alike; an empty table gives an empty
+    result.
     """
     group = F.coalesce(F.col(lang_col).cast("string"), F.lit("")) if lang_col else F.lit("")
     keyed = docs.select(F.struct(F.col(id_col).alias("id"), group.alias("lang")).alias("key"), F.col(text_col).alias("text"))
@@ -148,15 +148,12 @@ def apply_quality_rules(
     )
     usual = [F.percentile_approx(c, 0.5, 1000).alias(f"usual_{c}") for c in DOUBLES]
     judged = measured.where(~F.col("base_failed"))
-    by_group = judged.groupBy("group").agg(F.count("*").alias("n"), *usual).where(F.col("n") >= least_documents).drop("n")
-    overall = judged.agg(*[u.alias(f"all_{c}") for u, c in zip(usual, DOUBLES)])
-    # One row for each language or script, and one for all: small enough to send to all tasks.
-    found = measured.join(F.broadcast(by_group), "group", "left").join(F.broadcast(overall), how="left")
-    median = {c: F.coalesce(F.col(f"usual_{c}"), F.col(f"all_{c}")) for c in DOUBLES}
+    # One row for each language or script: small enough to send to all tasks.
+    found = measured.join(F.broadcast(judged.groupBy("group").agg(*usual)), "group", "left")
     fits = (
-        (F.col("chars_per_token") >= least_chars * median["chars_per_token"])
-        & (F.col("token_entropy") >= least_entropy * median["token_entropy"])
-        & (F.col("byte_share") <= median["byte_share"] + more_partial)
+        (F.col("chars_per_token") >= least_chars * F.col("usual_chars_per_token"))
+        & (F.col("token_entropy") >= least_entropy * F.col("usual_token_entropy"))
+        & (F.col("byte_share") <= F.col("usual_byte_share") + more_partial)
     )
     return found.select(
         F.col("key.id").alias(id_col), *LONGS, *DOUBLES, "group", "base_failed", (~F.col("base_failed") & F.coalesce(fits, F.lit(False))).alias("kept")

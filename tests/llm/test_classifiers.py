@@ -25,6 +25,19 @@ def test_quality_rules_reject_symbol_spam_and_keep_prose(spark, mid_root):
     assert kept[False] > 0.99 and kept[True] < 0.05
 
 
+def test_quality_rules_judge_a_rare_language_by_itself(spark):
+    english = "river stone letter window garden market winter silver morning paper people water house summer".split()
+    hindi = "नदी पत्थर पत्र खिड़की बगीचा बाज़ार सर्दी चांदी सुबह कागज़ लोग पानी घर गर्मी".split()
+
+    def prose(words: list[str], seed: int) -> str:
+        return " ".join(np.random.default_rng(seed).choice(words, 80))
+
+    rows = [(i, prose(english, i), "en", None) for i in range(150)]
+    rows += [(1000 + i, prose(hindi, i), "hi" if i < 3 else None, None) for i in range(6)]
+    judged = apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(judged) == len(rows) and all(r.kept for r in judged)
+
+
 def test_repeated_words():
     assert repeated_words(b"a b c d a b c".split()) == 6
     assert repeated_words(b"a a a a".split()) == 4
