@@ -4,10 +4,16 @@ For every line a HyperLogLog sketch of the sites that have it is built in each t
 merged by aggregation.  Sketches settle lines on far more sites than the threshold, and equal
 least and greatest site hashes settle those of one site.  Lines in between get an exact count
 of distinct sites.  A shared line stays where it occurs first and goes everywhere else.
+
+Long lines that a few sites share are copies.  Short ones, such as a closing brace or a
+greeting, come up by themselves on more sites the more there are, so they only count as
+shared when a large part of all sites has them.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +21,13 @@ from meteospark.llm.runtime import bounded, stored
 
 #: Relative error of the sketches: 32 registers, which fit in 32 bytes for a line.
 SKETCH_ERROR = 0.2
-#: A sketch is trusted from so many times the threshold on.
+#: A sketch is trusted from so many times the threshold on, and below that part of it.
 CLEARLY = 4
+#: The part of all sites that must have a line of fewer than five words.
+SHORT_LINE_SITES = 0.5
+#: Scripts written without spaces: two characters count as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+FIVE_WORDS = rf"^\s*+(?:(?:[{UNSPACED}]{{1,2}}+|[^\s{UNSPACED}]++)\s*+){{5}}"
 
 
 def line_key(line: Column) -> Column:
@@ -33,25 +44,30 @@ def shared_lines(docs: DataFrame, min_sites: int = 3, site_col: str = "source",
     """Lines that at least ``min_sites`` sites have: ``line`` (its key) and ``first``, the
     document and position of the occurrence to keep.
 
-    That is the one in the document with the smallest id.  Lines of white space and rows
-    without a site or text don't count.
+    That is the one in the document with the smallest id.  Lines of fewer than five words
+    must be on half of all sites as well.  Lines of white space and rows without a site or
+    text don't count.
     """
+    all_sites = docs.select(F.col(site_col).cast("string").alias("site")).where("site is not null").distinct().count()
+    needed = F.when(F.col("text").rlike(FIVE_WORDS), min_sites).otherwise(max(min_sites, ceil(SHORT_LINE_SITES * all_sites)))
     lines = docs.where(F.col(site_col).isNotNull()).select(
         F.xxhash64(F.col(site_col).cast("string")).alias("site"), document_key(id_col, text_col).alias("document"), F.posexplode(F.split(text_col, "\n")).alias("at", "text")
     )
-    lines = lines.where(F.col("text").rlike("[^ \\t\\x0B\\f\\r]")).select("site", "document", "at", line_key(F.col("text")).alias("line"))
+    lines = lines.where(F.col("text").rlike("[^ \\t\\x0B\\f\\r]")).select("site", "document", "at", line_key(F.col("text")).alias("line"), needed.alias("needed"))
     spread = lines.groupBy("line").agg(
         F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"),
         F.min("site").alias("least"),
         F.max("site").alias("greatest"),
         F.count("*").alias("n"),
+        F.max("needed").alias("needed"),
     )
-    spread = stored(spread.where((F.col("least") != F.col("greatest")) & (F.col("n") >= min_sites)).select("line", "sites"), "line_spread")
-    clear = spread.where(F.col("sites") >= CLEARLY * min_sites).select("line")
-    near = spread.where(F.col("sites") < CLEARLY * min_sites).select("line")
+    possible = (F.col("least") != F.col("greatest")) & (F.col("n") >= F.col("needed")) & (CLEARLY * F.col("sites") >= F.col("needed"))
+    spread = stored(spread.where(possible).select("line", "sites", "needed"), "line_spread")
+    clear = spread.where(F.col("sites") >= CLEARLY * F.col("needed")).select("line")
+    near = spread.where(F.col("sites") < CLEARLY * F.col("needed")).select("line")
     exact = (
-        lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites"))
-    ).where(F.col("sites") >= min_sites)
+        lines.join(near, "line", "left_semi").select("line", "site", "needed").distinct().groupBy("line", "needed").agg(F.count("*").alias("sites"))
+    ).where(F.col("sites") >= F.col("needed"))
     boilerplate = clear.unionByName(exact.select("line"))
     found = lines.join(boilerplate, "line", "left_semi")
     return found.groupBy("line").agg(F.min(F.struct("document", "at")).alias("first"))
@@ -60,7 +76,8 @@ def shared_lines(docs: DataFrame, min_sites: int = 3, site_col: str = "source",
 def remove_shared_lines(
     docs: DataFrame, min_sites: int = 3, site_col: str = "source", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without the repeats of lines that at least ``min_sites`` sites share.
+    """``docs`` without the repeats of lines that at least ``min_sites`` sites share, and half
+    of all sites if the line has fewer than five words.
 
     Each such line stays in the document with the smallest id, at its first place there.
     All columns and rows are kept, in their order of columns; a document may be left with

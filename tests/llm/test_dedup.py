@@ -83,3 +83,14 @@ def test_lines_of_many_sites_stay_once(spark):
     assert found[9].text is None and found[10].text == "" and found[11].text == "twice\ntwice"
     assert found[0].removed == "x" and len(found) == len(rows)
     assert remove_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_lines_count_as_shared_on_half_of_all_sites_only(spark):
+    copied, unspaced = "all five of these words", "本网站使用的所有内容均受版权保护"
+    rows = [(i, f"own {i}", f"s{i}", "x", None) for i in range(20)]
+    rows += [(100 + i, f"own {i}\n}}\n{copied}\n{unspaced}\n谢谢", f"s{i}", "x", None) for i in range(3)]
+    rows += [(200 + i, f"Home\nYes.\nown {i}" if i < 9 else "Home", f"s{i}", "x", None) for i in range(10)]
+    found = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[100] == f"own 0\n}}\n{copied}\n{unspaced}\n谢谢"
+    assert [found[i] for i in (101, 102)] == [f"own {i}\n}}\n谢谢" for i in (1, 2)]
+    assert found[200] == "Home\nYes.\nown 0" and found[208] == "Yes.\nown 8" and found[209] == ""
