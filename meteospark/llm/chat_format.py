@@ -60,12 +60,17 @@ def emission(state: tuple[str, bool], marker: str | None, question: bool) -> flo
 
 
 def turns(text: str) -> list[tuple[str, str]]:
-    """(role, text) of each turn on the likeliest path; lines of white space are left out."""
-    lines = [line for line in text.split("\n") if line.strip()]
-    if not lines:
+    """(role, text) of each turn on the likeliest path.
+
+    Lines of white space say nothing about the speaker, so the path skips them.  They stay in
+    the turn they lie in; those around a turn are left out.
+    """
+    lines = text.split("\n")
+    spoken = [i for i, line in enumerate(lines) if line.strip()]
+    if not spoken:
         return []
-    found = [MARKER.match(line) for line in lines]
-    seen = [(m.lastgroup if m else None, line.rstrip().endswith("?")) for m, line in zip(found, lines)]
+    found = [MARKER.match(lines[i]) for i in spoken]
+    seen = [(m.lastgroup if m else None, lines[i].rstrip().endswith("?")) for m, i in zip(found, spoken)]
     best = [log(FIRST[role]) + emission((role, opens), *seen[0]) if opens else -1e9 for role, opens in STATES]
     back = []
     for observed in seen[1:]:
@@ -76,12 +81,13 @@ def turns(text: str) -> list[tuple[str, str]]:
     for came in reversed(back):
         path.append(came[path[-1]])
     out: list[tuple[str, list[str]]] = []
-    for at, line, marker in zip(reversed(path), lines, found):
+    for at, i, end, marker in zip(reversed(path), spoken, [*spoken[1:], len(lines)], found):
         role, opens = STATES[at]
         if opens:
-            out.append((role, [line[marker.end() :] if marker else line]))
+            out.append((role, [lines[i][marker.end() :] if marker else lines[i]]))
         else:
-            out[-1][1].append(line)
+            out[-1][1].append(lines[i])
+        out[-1][1].extend(lines[i + 1 : end])
     return [(role, "\n".join(part).strip()) for role, part in out]
 
 
