@@ -59,14 +59,15 @@ def shared_fingerprints(blocks: list[np.ndarray]) -> list[np.ndarray]:
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal when they are identical; null counts as empty.  Of equal texts the row
-    with the largest id stays, and ``keep_id`` names it.  Rows that repeat that id all stay.
-    An empty table gives an empty result; other columns are ignored.
+    Texts are equal when they are identical; null counts as empty.  Of equal texts one row
+    with the largest id stays, and ``keep_id`` names it.  Where rows repeat that id, or none
+    has an id, a number written down for each row decides.  An empty table gives an empty
+    result; other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    digests = stored(texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+    digests = stored(texts.select("id", F.monotonically_increasing_id().alias("number"), F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
     rows = digests.count()
     owners = max(1, -(-rows // OWNER_ROWS), min(rows // 1000, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     space = max(1, rows) * FALSE_SUSPECTS
@@ -129,19 +130,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     digest = F.unhex(F.sha2("text", 256))
     groups = (
-        texts.select("id", "text", fingerprint(digest).alias("fingerprint"))
+        texts.select("text", fingerprint(digest).alias("fingerprint"))
         .join(suspected, "fingerprint", "left_semi")
         .groupBy("text")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.count("*").alias("group_size"))
         .where("group_size > 1")
-        .select(digest.alias("digest"), "keep_id", "group_size")
+        .select(digest.alias("digest"), "group_size")
     )
-    found = digests.join(stored(groups, "equal_texts"), "digest", "left")
-    keep = F.coalesce("keep_id", "id")
+    groups = digests.join(stored(groups, "equal_texts"), "digest").groupBy("digest", "group_size").agg(F.max(F.struct("id", "number")).alias("keep"))
+    found = digests.join(stored(groups, "kept_rows"), "digest", "left")
     return found.select(
         F.col("id").alias(id_col),
-        keep.alias("keep_id"),
+        F.coalesce("keep.id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.col("id").eqNullSafe(keep).alias("kept"),
+        F.coalesce(F.col("number") == F.col("keep.number"), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

@@ -60,6 +60,14 @@ def test_exact_copies_match_brute_force(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_of_equal_texts_stays_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "a"), (0, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "c"), (3, "d"), (3, "e"), (None, None), (None, "")]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    kept = sorted((str(r.doc_id), str(r.keep_id), r.group_size) for r in found if r.kept)
+    assert kept == [("1", "1", 3), ("2", "2", 2), ("3", "3", 1), ("3", "3", 1), ("None", "None", 2), ("None", "None", 2)]
+
+
 def test_golomb_codes_come_back():
     rng = np.random.default_rng(1)
     for n in (1, 2, 1000):
