@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.llm.exact_dedup import exact_duplicates
+from meteospark.llm.infilling import fill_in_middle
 from meteospark.llm.language_id import fit_language_model, identify_language
 from meteospark.llm.line_dedup import remove_shared_lines
 from meteospark.llm.near_dedup import near_duplicates
@@ -84,3 +85,9 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096."""
     return count_tokens(read(spark, root, "documents")).withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def documents_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a missing middle, as digests."""
+    found = fill_in_middle(read(spark, root, "documents"), digests=True)
+    return found.withColumnsRenamed({"output": "output_sha256", "restored": "restored_sha256"})
