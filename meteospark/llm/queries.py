@@ -16,6 +16,7 @@ from meteospark.llm.near_dedup import near_duplicates
 from meteospark.llm.packing import pack_documents
 from meteospark.llm.quality import apply_quality_rules
 from meteospark.llm.sentencepiece_codec import encode_and_decode
+from meteospark.llm.source_divergence import source_divergence
 from meteospark.llm.token_counts import count_tokens
 from meteospark.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -91,3 +92,8 @@ def documents_for_infilling(spark: SparkSession, root: str) -> DataFrame:
     """Every document rearranged for learning to fill in a missing middle, as digests."""
     found = fill_in_middle(read(spark, root, "documents"), digests=True)
     return found.withColumnsRenamed({"output": "output_sha256", "restored": "restored_sha256"})
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's use of words differs from other sources and from its language."""
+    return source_divergence(read(spark, root, "documents"))
