@@ -16,6 +16,7 @@ from meteospark.llm.near_dedup import near_duplicates
 from meteospark.llm.packing import pack_documents
 from meteospark.llm.quality import apply_quality_rules
 from meteospark.llm.sentencepiece_codec import encode_and_decode
+from meteospark.llm.repeated_passages import remove_repeated_passages
 from meteospark.llm.source_divergence import source_divergence
 from meteospark.llm.token_counts import count_tokens
 from meteospark.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -97,3 +98,8 @@ def documents_for_infilling(spark: SparkSession, root: str) -> DataFrame:
 def source_differences(spark: SparkSession, root: str) -> DataFrame:
     """How each source's use of words differs from other sources and from its language."""
     return source_divergence(read(spark, root, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur again."""
+    return remove_repeated_passages(read(spark, root, "documents"), digests=True).withColumnRenamed("kept", "kept_sha256")
