@@ -12,10 +12,10 @@ sorted where repeats can be:
    the anchor, and what precedes it, read backwards, is put in order by deep-shallow sorting.
    Neighbours in that order share the most, so the longest repeat around each occurrence is
    found from its nearest neighbours, without comparing all pairs.
-3. Anchors with very many occurrences (a frequent passage, or text that repeats itself) are
-   spread instead: their windows are counted by a 128-bit hash, combined where they are read.
+3. Anchors with very many occurrences, as in a passage that is everywhere, are spread instead:
+   their windows are counted by a 128-bit hash, combined where they are read.
 
-Equal texts are looked at once.  Matches never reach from one document into another.
+Equal texts are looked at once, and so are equal stretches of one text.  Matches never reach from one document into another.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from meteospark.llm.runtime import map_texts, ship_package, stored
 from meteospark.llm.suffixes import common, suffix_order
 
 ANCHOR = 100
-#: Occurrences of one anchor that a task sorts; windows of more frequent ones are counted.
-TOGETHER = 2000
+#: Occurrences of one anchor that a task sorts (some 20 MB); windows of more frequent ones are counted.
+TOGETHER = 20_000
 #: Windows looked at together, which fit the bits that hold their positions.
 STRETCH = 1 << 19
 POSITION = np.uint64((1 << 20) - 1)
@@ -42,7 +42,10 @@ BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 #: Rows that leave a task together.
 ROWS = 4096
 
-RUNS = T.StructType([T.StructField(c, T.ArrayType(t)) for c, t in (("keys", T.LongType()), ("anchors", T.IntegerType()), ("starts", T.IntegerType()))])
+#: Runs of windows with the same anchor, and spans that the text itself repeats.
+RUNS = T.StructType(
+    [T.StructField("keys", T.ArrayType(T.LongType()))] + [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ("anchors", "starts", "stops", "own_starts", "own_stops")]
+)
 SPAN = "number long, start int, stop int"
 
 
@@ -53,23 +56,37 @@ def powers(base: int) -> np.ndarray:
     return np.cumprod(p, dtype=np.uint64)
 
 
-def rolling(data: np.ndarray, size: int, base: int) -> np.ndarray:
-    """A hash of every string of ``size`` bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * powers(base)[: len(data)], out=sums[1:])
-    h = (sums[size:] - sums[:-size]) * powers(pow(base, -1, 1 << 64))[: len(data) - size + 1]
-    for _ in range(2):
-        h ^= h >> np.uint64(32)
-        h *= np.uint64(0xD6E8FEB86659FD93)
-    return h
+class Hashes:
+    """Polynomial hashes of any part of a stretch of bytes."""
 
+    def __init__(self, data: np.ndarray, base: int):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(data * powers(base)[: len(data)], out=self.sums[1:])
+        self.inverse = powers(pow(base, -1, 1 << 64))
 
-def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share an anchor: its hash, its position, and the first window's start."""
-    keys, anchors, starts = [], [], []
+    def parts(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return (self.sums[stops] - self.sums[starts]) * self.inverse[starts]
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every string of ``size`` bytes, with its bits mixed."""
+        h = (self.sums[size:] - self.sums[:-size]) * self.inverse[: len(self.sums) - size]
+        for _ in range(2):
+            h ^= h >> np.uint64(32)
+            h *= np.uint64(0xD6E8FEB86659FD93)
+        return h
+
+
+def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """The values of RUNS for one text.
+
+    A run has the anchor's hash and position and its windows' starts, from ``starts`` to before
+    ``stops``.  Runs with the same text are repeats that need no search: one of them stays in
+    the list, to be found by other texts, and all go to the spans that the text itself repeats.
+    """
+    keys, anchors, starts, contents = [], [], [], []
     for at in range(0, len(text) - length + 1, STRETCH):
-        data = np.frombuffer(text, np.uint8)[at : at + STRETCH + length - 1]
-        h = rolling(data, ANCHOR, BASES[0])
+        hashes = Hashes(np.frombuffer(text, np.uint8)[at : at + STRETCH + length - 1], BASES[0])
+        h = hashes.windows(ANCHOR)
         # The position in the low bits lets the first of equal hashes win.
         least, size, window = h & ~POSITION | np.arange(len(h), dtype=np.uint64), 1, length - ANCHOR + 1
         while size * 2 <= window:
@@ -78,10 +95,20 @@ def anchor_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
         if size < window:
             least = np.minimum(least[: size - window], least[window - size :])
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        after = np.append(first[1:], len(least))
         keys.append((least[first] >> np.uint64(20)).astype(np.int64))
         anchors.append((least[first] & POSITION).astype(np.int32) + np.int32(at))
         starts.append(first.astype(np.int32) + np.int32(at))
-    return tuple(np.concatenate(c) for c in (keys, anchors, starts))
+        contents.append(hashes.parts(first, after - 1 + length) ^ (after - first).astype(np.uint64) * np.uint64(BASES[1]))
+    key, anchor, start, content = (np.concatenate(c) for c in (keys, anchors, starts, contents))
+    stop = np.append(start[1:], np.int32(len(text) - length + 1))
+    _, one, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    again = times[which] > 1
+    low, high = start[again], stop[again] - 1 + length
+    apart = np.flatnonzero(low[1:] > high[:-1]) + 1
+    own = (low[np.append(0, apart)], high[np.append(apart - 1, -1)]) if len(low) else (low, high)
+    one.sort()
+    return key[one], anchor[one], start[one], stop[one], *own
 
 
 def repeats(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int] | None]:
@@ -131,12 +158,11 @@ def _contexts(candidates: DataFrame, length: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = []
-            for number, text, keys, anchors, starts, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, text, keys, anchors, starts, stops, chosen in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
-                starts.append(len(text) - length + 1)
                 for i in chosen:
                     anchor = anchors[i]
-                    rows.append((keys[i], number, anchor, text[starts[i] : anchor][::-1], text[anchor : starts[i + 1] - 1 + length]))
+                    rows.append((keys[i], number, anchor, text[starts[i] : anchor][::-1], text[anchor : stops[i] - 1 + length]))
                     if len(rows) == ROWS:
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
                         rows = []
@@ -144,7 +170,7 @@ def _contexts(candidates: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
     schema = T.StructType([T.StructField(n, t) for n, t in zip(names, (T.LongType(), T.LongType(), T.LongType(), T.BinaryType(), T.BinaryType()))])
-    return candidates.select("number", "text", "keys", "anchors", "starts", "sorted").where(F.size("sorted") > 0).mapInArrow(cut, schema)
+    return candidates.select("number", "text", "keys", "anchors", "starts", "stops", "sorted").where(F.size("sorted") > 0).mapInArrow(cut, schema)
 
 
 def _sorted_repeats(contexts: DataFrame, length: int) -> DataFrame:
@@ -192,23 +218,22 @@ def _counted_repeats(candidates: DataFrame, length: int) -> DataFrame:
 
     def windows(batches):
         for batch in batches:
-            for number, text, starts, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, text, starts, stops, chosen in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
-                starts.append(len(text) - length + 1)
-                own = np.zeros(starts[-1], bool)
+                own = np.zeros(len(text) - length + 1, bool)
                 for i in chosen:
-                    own[starts[i] : starts[i + 1]] = True
+                    own[starts[i] : stops[i]] = True
                 for at in range(0, len(own), STRETCH):
                     here = np.flatnonzero(own[at : at + STRETCH])
                     data = np.frombuffer(text, np.uint8)[at : at + STRETCH + length - 1]
-                    columns = [rolling(data, length, b)[here].view(np.int64) for b in BASES] if len(here) else []
+                    columns = [Hashes(data, b).windows(length)[here].view(np.int64) for b in BASES] if len(here) else []
                     for i in range(0, len(here), 100_000):
                         part = here[i : i + 100_000]
                         yield pa.RecordBatch.from_arrays(
                             [*(pa.array(c[i : i + 100_000]) for c in columns), pa.array(np.full(len(part), number)), pa.array((part + at).astype(np.int32))], names=names
                         )
 
-    chosen = candidates.select("number", "text", "starts", "counted").where(F.size("counted") > 0)
+    chosen = candidates.select("number", "text", "starts", "stops", "counted").where(F.size("counted") > 0)
     found = chosen.mapInArrow(windows, "hash long, check long, number long, start int")
     again = found.groupBy("hash", "check").agg(F.count("*").alias("times")).where(F.col("times") > 1).drop("times")
     return found.join(again, ["hash", "check"]).select("number", "start", (F.col("start") + length).alias("stop"))
@@ -272,6 +297,8 @@ def remove_repeated_passages(
     texts = long.groupBy("text_id").agg(F.first("text").alias("text"))
     candidates = texts.join(chosen, "text_id")
     spans = _sorted_repeats(_contexts(candidates, length), length).unionByName(_counted_repeats(candidates, length))
+    own_spans = runs.select("number", F.inline(F.arrays_zip(F.col("own_starts").alias("start"), F.col("own_stops").alias("stop"))))
+    spans = spans.unionByName(own_spans)
     single = runs.where(F.col("copies") == 1).select("number", "text_id")
     removed = spans.groupBy("number").agg(F.collect_list(F.struct("start", "stop")).alias("removed")).join(single, "number")
     cut = _cut(texts.join(removed, "text_id"), digests)
