@@ -141,11 +141,12 @@ def compacted(rows: DataFrame) -> DataFrame:
 
 
 def _complete_copies(spark: SparkSession, work_dir: str) -> dict[str, tuple[int, str]]:
-    """The newest whole copy of each month in ``work_dir``: its time of change and name."""
+    """The newest whole copy of each month in ``work_dir`` that isn't swapped in: its time of change and name."""
     copies = {}
     for name, _, changed in files.children(spark, work_dir):
         label = name.removeprefix("month=").partition("-")[0]
-        if files.exists(spark, os.path.join(work_dir, name, "_COPY_COMPLETE")):
+        copy = os.path.join(work_dir, name)
+        if files.exists(spark, os.path.join(copy, "_COPY_COMPLETE")) and not files.exists(spark, os.path.join(copy, "_SWAPPED_IN")):
             copies[label] = max(copies.get(label, (0, "")), (changed, name))
     return copies
 
@@ -157,7 +158,9 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
     files it was made from, then swapped in with a dynamic partition overwrite that
     replaces only that month's folder.  After a stop, a complete copy is used again only if
     the month still has those files or, stopped in the middle of the swap, none at all;
-    anything appended since leads to a new copy.  Compacting twice equals compacting once.
+    anything appended since leads to a new copy.  After the swap a copy is of no more use: one
+    made by this call is removed and one left by an earlier call is marked, so a month that is
+    removed from the store later stays away.  Compacting twice equals compacting once.
 
     A store over a base table can't be compacted, since the base can't be rewritten: append
     the base's rows to a store of its own first.
@@ -176,11 +179,16 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
         listing = repr(files.children(spark, os.path.join(store.path, folder)))
         name = copies[label][1] if label in lost else f"month={label}-{zlib.crc32(listing.encode()):08x}"
         copy, marker = os.path.join(work_dir, name), os.path.join(work_dir, name, "_COPY_COMPLETE")
-        if not files.exists(spark, marker):
+        made_here = not files.exists(spark, marker)
+        if made_here:
             cond = F.col(PARTITION).isNull() if month is None else F.col(PARTITION) == month
             compacted(store.read().where(cond)).write.mode("overwrite").parquet(copy)
             files.create(spark, marker)
         _write_sorted(spark.read.schema(full).parquet(copy), store.path, "overwrite")
+        if made_here:
+            files.remove_folder(spark, copy)
+        else:
+            files.create(spark, os.path.join(copy, "_SWAPPED_IN"))
     return store.read()
 
 

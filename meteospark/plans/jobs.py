@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 
 from meteospark.operators import audit as A
 from meteospark.operators import quality as Q
+from meteospark.operators.publication import Publication, changes
 from meteospark.operators.store import PARTITION, Store, with_year_month
-from meteospark.plans import models
+from meteospark.operators.writers import writing
+from meteospark.plans import coverage, models
 from meteospark.sources import payloads as P
-from meteospark.sources.http import Transport, fetch_payloads
+from meteospark.sources.http import RETRY_AFTER, Transport, fetch_payloads
 from meteospark.sources.requests import with_position
 from meteospark.sources.schemas import AUDIT_COLUMNS
 
@@ -36,6 +40,13 @@ WEEKLY_TABLE = "mart_weekly_weather_trends"
 PROFILE_TABLE = "mart_city_weather_profile"
 EXTREME_TABLE = "mart_extreme_weather_events"
 
+MART_KEYS = {
+    DAILY_TABLE: ["city", "country", "record_date"],
+    WEEKLY_TABLE: ["city", "country", "week_start_date"],
+    PROFILE_TABLE: ["city", "country"],
+    EXTREME_TABLE: ["city", "country", "record_date"],
+}
+
 
 def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` (replacing all of ``path``) and return it read back from storage.
@@ -66,6 +77,7 @@ def ingest_run(
     2. Parse accepted payloads once into ``work_dir/batch`` (the batch both stores use).
     3. Audit store: conform, pick the first version of each new key, number it above
        the store's largest id, write it to ``work_dir/audit_new`` and append that.
+       One run at a time does this; others wait for their turn.
     4. Analytic store: append every parsed row, even those the audit refuses.
     5. Count per place and write the report to ``work_dir/report``.
 
@@ -93,11 +105,13 @@ def ingest_run(
 
     conformed = A.conform_audit(batch)
     refused = A.audit_rejects(batch)
-    existing = audit.read()
-    fresh = A.new_keys(A.first_per_key(conformed), existing, A.time_range(batch))
-    numbered = A.assign_ids(fresh, A.max_id(existing))
-    inserted = _write_read(numbered, os.path.join(work_dir, "audit_new"))
-    audit.append(inserted.select(*AUDIT_COLUMNS))
+    with writing(payloads.sparkSession, audit.path) as turn:
+        existing = audit.read()
+        fresh = A.new_keys(A.first_per_key(conformed), existing, A.time_range(batch))
+        highest = A.max_id(existing) if turn.highest_id is None else turn.highest_id
+        inserted = _write_read(A.assign_ids(fresh, highest), os.path.join(work_dir, "audit_new"))
+        audit.append(inserted.select(*AUDIT_COLUMNS))
+        turn.highest_id = max(highest, A.max_id(inserted))
     if append_analytic:
         analytic.append(batch)
 
@@ -161,6 +175,86 @@ def fetch_run(
     )
 
 
+def fill_gaps(
+    requests: DataFrame,
+    url: str,
+    locations: DataFrame,
+    audit: Store,
+    analytic: Store,
+    work_dir: str,
+    transport: Transport | None = None,
+    parallelism: int = 4,
+    pause_s: float = 1.0,
+) -> DataFrame:
+    """Fetch and load what the analytic store lacks; report per request what was filled.
+
+    ``requests`` are those of ``coverage.gaps_by_month`` for the store as it is.  They and the
+    missing hours of each day are written down first, so that after the load the very hours
+    that were missing can be looked for.
+    """
+    missing = _write_read(coverage.missing_hours(analytic.read()), os.path.join(work_dir, "missing_hours"))
+    planned = _write_read(requests, os.path.join(work_dir, "requests"))
+    fetch_run(planned, url, locations, audit, analytic, work_dir, transport, parallelism, pause_s)
+    return _write_read(coverage.filled_gaps(planned, missing, analytic.read()), os.path.join(work_dir, "filled"))
+
+
+def fetch_with_retries(
+    requests: DataFrame,
+    fetch: Callable[[DataFrame, int], DataFrame],
+    locations: DataFrame,
+    work_dir: str,
+    retries: int = 2,
+    pause_s: float = 180.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Every response to the requests, with its ``attempt`` and the ``reason`` it was refused for.
+
+    ``fetch`` takes requests and the attempt's number, from 1, and returns their responses.
+    Those refused are asked for again, up to ``retries`` times, after a pause that doubles
+    each time and is at least what the service asked for.  Each attempt's responses are
+    written before the next begins.
+    """
+    spark, key = requests.sparkSession, ["location_id", "start_date", "end_date"]
+    pending, paths = requests, []
+    for attempt in range(1, retries + 2):
+        fetched = _write_read(fetch(pending, attempt), os.path.join(work_dir, "fetched", f"attempt_{attempt}"))
+        reasons = P.classify(fetched, locations).select(*fetched.columns, F.lit(attempt).alias("attempt"), "reason")
+        paths.append(os.path.join(work_dir, "judged", f"attempt_{attempt}"))
+        judged = _write_read(reasons, paths[-1])
+        refused = judged.where(F.col("reason").isNotNull())
+        failed, wait = refused.agg(F.count("*"), F.max(F.regexp_extract("error", RETRY_AFTER, 1).try_cast("int"))).first()
+        if not failed or attempt > retries:
+            break
+        pending = pending.join(refused.select(*key), key, "left_semi")
+        sleep(max(pause_s * 2 ** (attempt - 1), wait or 0))
+    return spark.read.parquet(*paths)
+
+
+def ingest_with_retries(
+    requests: DataFrame,
+    fetch: Callable[[DataFrame, int], DataFrame],
+    locations: DataFrame,
+    audit: Store,
+    analytic: Store,
+    work_dir: str,
+    retries: int = 2,
+    pause_s: float = 180.0,
+) -> DataFrame:
+    """Fetch with retries, load what was accepted into both stores; report per attempt."""
+    responses = fetch_with_retries(requests, fetch, locations, work_dir, retries, pause_s)
+    accepted = responses.where(F.col("reason").isNull()).drop("attempt", "reason")
+    ingest_run(accepted, locations, audit, analytic, work_dir)
+    spark = requests.sparkSession
+    counts = [
+        spark.read.parquet(os.path.join(work_dir, part)).groupBy("payload_id").agg(F.count("*").alias(name))
+        for part, name in (("batch", "rows_parsed"), ("audit_new", "audit_inserted"))
+    ]
+    report = responses.join(counts[0], "payload_id", "left").join(counts[1], "payload_id", "left").fillna(0, ["rows_parsed", "audit_inserted"])
+    return _write_read(
+        report.select("location_id", "attempt", "payload_id", "http_status", "reason", "rows_parsed", "audit_inserted"), os.path.join(work_dir, "attempts")
+    )
+
+
 def publish_models(observations: DataFrame, work_dir: str, store_staged: bool = False) -> dict[str, DataFrame]:
     """Publish staging as a view and write the four marts (also named as views), daily first.
 
@@ -228,19 +322,41 @@ def daily_refresh(
     analytic: Store,
     as_of: dt.datetime,
     work_dir: str,
+    publication: Publication | None = None,
 ) -> DataFrame:
     """Ingest, rebuild staging and marts from the new analytic store, then check.
 
     Returns the check report: the declared checks plus the freshness rule on the
-    analytic store at ``as_of``.  Checks report; they do not stop publication.
+    analytic store at ``as_of``.  Checks report; they do not stop publication.  With a
+    ``publication``, the marts are written there, and readers are switched to them.
     """
     ingest_run(payloads, locations, audit, analytic, os.path.join(work_dir, "ingest"))
     store_rows = analytic.read().drop(PARTITION)
-    published = publish_models(store_rows, os.path.join(work_dir, "models"), store_staged=True)
+    folder = publication.new_folder() if publication else os.path.join(work_dir, "models")
+    published = publish_models(store_rows, folder, store_staged=True)
+    if publication:
+        publication.switch(folder)
     report = check_suite(published).unionByName(Q.freshness_as_check(Q.freshness(store_rows, as_of)))
     return _write_read(report, os.path.join(work_dir, "check_report"))
 
 
+def publish_refresh(observations: DataFrame, publication: Publication) -> dict[str, DataFrame]:
+    """Build the four marts from ``observations`` and switch readers to them, all at once."""
+    folder = publication.new_folder()
+    published = publish_models(observations, folder)
+    publication.switch(folder)
+    return published
+
+
+def refresh_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per mart, the rows that a refresh added, removed and changed."""
+    report = None
+    for name, keys in MART_KEYS.items():
+        row = changes(before[name], after[name], keys).select(F.lit(name).alias("model"), "*")
+        report = row if report is None else report.unionByName(row)
+    return report
+
+
 def build_daily_mart(observations: DataFrame, path: str) -> DataFrame:
     """Write the daily mart in ``year_month`` folders (by record_date) and read it back."""
     daily = models.daily_summary(models.stage(observations))

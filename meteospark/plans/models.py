@@ -90,13 +90,15 @@ def stage(observations: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(staged: DataFrame) -> DataFrame:
+def daily_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (city, country, record_date) with rounded means and extremes.
 
+    Columns named in ``by`` are keys as well, such as the time up to which rows were known.
+
     Means and sums are exact over non-NULL values (see ``functions.rounding``),
     then rounded half to even.  The heat index uses the rounded daily means.
     """
-    daily = staged.groupBy("city", "country", "record_date").agg(
+    daily = staged.groupBy(*by, "city", "country", "record_date").agg(
         R.rounded_mean("temperature_c", 2).alias("avg_temp_c"),
         R.rounded_min("temperature_c", 2).alias("min_temp_c"),
         R.rounded_max("temperature_c", 2).alias("max_temp_c"),
@@ -114,7 +116,7 @@ def daily_summary(staged: DataFrame) -> DataFrame:
             "day_of_week": iso_day_of_week("record_date"),
             "heat_index_approx": R.round_even(heat_index("avg_temp_c", "avg_humidity_pct"), 2),
         }
-    ).select(*DAILY_COLUMNS)
+    ).select(*by, *DAILY_COLUMNS)
 
 
 def weekly_trends(daily: DataFrame) -> DataFrame:

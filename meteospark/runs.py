@@ -13,16 +13,20 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteospark.operators import audit as A
 from meteospark.operators import quality as Q
 from meteospark.operators import store as ST
 from meteospark.operators.dedup import latest_by_key as dedup
+from meteospark.operators.publication import Publication
+from meteospark.operators.writers import writing
 from meteospark.plans import coverage, jobs, models, reports
 from meteospark.session import new_work_dir
 from meteospark.sources import files
 from meteospark.sources import payloads as P
 from meteospark.sources import requests as RQ
+from meteospark.sources.http import fetch_payloads
 from meteospark.sources.schemas import API_PAYLOADS, AUDIT_COLUMNS, OBSERVATION_COLUMNS, OBSERVATIONS
 from meteospark.sources.tables import read_table
 
@@ -30,6 +34,7 @@ DEFAULT_AS_OF_DATE = dt.date(2024, 8, 1)
 DEFAULT_AS_OF_TS = dt.datetime(2024, 8, 1, 6, 30, 0)
 # When all responses of that day's run have arrived.
 DEFAULT_REFRESH_TS = dt.datetime(2024, 8, 1, 12, 0, 0)
+DEFAULT_TEST_FROM = dt.date(2024, 7, 18)
 DEFAULT_BACKFILL = (dt.date(2024, 5, 1), dt.date(2024, 7, 31))
 
 
@@ -149,6 +154,13 @@ def store_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage.store_gaps(_observations(spark, root), read_table(spark, root, "locations"))
 
 
+def gap_requests(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """One request per month and active place with missing hours, for the days that enclose them."""
+    _, analytic = _stores(spark, root, store_dir or new_work_dir(spark, "gap_requests"))
+    gaps = coverage.store_gaps(analytic.read(), read_table(spark, root, "locations"))
+    return gaps.where("active").drop("active").withColumn("timezone", F.lit(RQ.DEFAULT_TIMEZONE))
+
+
 def payload_coverage(spark: SparkSession, root: str) -> DataFrame:
     """What each response of the run adds to the audit store."""
     path = os.path.join(new_work_dir(spark, "payload_coverage"), "batch")
@@ -223,6 +235,11 @@ def audit_rejects(spark: SparkSession, root: str) -> DataFrame:
     return A.audit_rejects(_parsed(spark, root))
 
 
+def published_marts(spark: SparkSession, store_dir: str) -> Publication:
+    """The marts that refreshes publish beside the stores in ``store_dir``."""
+    return Publication(spark, os.path.join(store_dir, "marts"))
+
+
 # --- stores and jobs --------------------------------------------------------------
 
 
@@ -241,11 +258,12 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     batch_path = os.path.join(work, "conformed_batch")
     A.conform_audit(_parsed(spark, root)).write.mode("overwrite").parquet(batch_path)
     conformed = spark.read.parquet(batch_path)
-    rows = A.insert_if_absent(existing, conformed, batch_range=A.time_range(conformed))
     path = os.path.join(work, "new_rows")
-    rows.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    audit.ensure().append(written)
+    with writing(spark, audit.ensure().path) as turn:
+        rows = A.insert_if_absent(existing, conformed, turn.highest_id, A.time_range(conformed))
+        rows.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        audit.append(written)
     return written.select(*AUDIT_COLUMNS)
 
 
@@ -303,16 +321,36 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_REFRESH_TS, store_dir: str | None = None) -> DataFrame:
     """Ingest, transform and check: the check report with the freshness row.
 
-    ``store_dir`` holds the stores from one run to the next; without it they are new.
+    ``store_dir`` holds the stores from one run to the next; without it they are new.  There,
+    ``published_marts`` finds the marts as well, those of the newest whole refresh.
     """
     work = new_work_dir(spark, "daily_refresh")
     audit, analytic = _stores(spark, root, store_dir or work)
     return jobs.daily_refresh(
         read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
-        audit, analytic, as_of, work,
+        audit, analytic, as_of, work, published_marts(spark, store_dir or work),
     )
 
 
+def publish_refresh(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild and publish the marts after the run's batch; per mart, what changed for readers."""
+    work = new_work_dir(spark, "publish_refresh")
+    _, analytic = _stores(spark, root, work)
+    publication = published_marts(spark, store_dir or work)
+    before = jobs.publish_refresh(_observations(spark, root), publication)
+    path = os.path.join(work, "batch")
+    _parsed(spark, root).write.parquet(path)
+    ST.append_observations(analytic, spark.read.parquet(path))
+    return jobs.refresh_report(before, jobs.publish_refresh(analytic.read(), publication))
+
+
+def next_day_temperature(spark: SparkSession, root: str, test_from: dt.date = DEFAULT_TEST_FROM) -> DataFrame:
+    """Predicted and actual mean temperature per city and day from ``test_from`` on."""
+    from meteospark.plans.forecast import next_day_temperature as predicted
+
+    return predicted(_daily(spark, root), test_from, new_work_dir(spark, "next_day_temperature"))
+
+
 def compaction(spark: SparkSession, root: str) -> DataFrame:
     """The analytic store after month-by-month compaction.
 
@@ -360,6 +398,46 @@ def fetch_run(
     return jobs.fetch_run(planned, url, read_table(spark, root, "locations"), audit, analytic, work, transport, pause_s=pause_s)
 
 
+def backfill_gaps(
+    spark: SparkSession, root: str, url: str, store_dir: str | None = None, requests: DataFrame | None = None, transport=None, pause_s: float = 1.0
+) -> DataFrame:
+    """Request and load the hours that the analytic store lacks; report what was filled.
+
+    ``requests`` replaces those of ``gap_requests``.  ``store_dir`` holds the stores from one
+    run to the next; without it they are new.
+    """
+    work = new_work_dir(spark, "backfill_gaps")
+    audit, analytic = _stores(spark, root, store_dir or work)
+    planned = gap_requests(spark, root, store_dir) if requests is None else requests
+    return jobs.fill_gaps(planned, url, read_table(spark, root, "locations"), audit, analytic, work, transport, pause_s=pause_s)
+
+
+def ingest_with_retries(
+    spark: SparkSession,
+    root: str,
+    url: str,
+    as_of: dt.date = DEFAULT_AS_OF_DATE,
+    retries: int = 2,
+    store_dir: str | None = None,
+    fetch=None,
+    pause_s: float = 180.0,
+) -> DataFrame:
+    """The day's ingest, in which refused requests are sent again; one row per attempt.
+
+    ``fetch`` takes requests and the attempt's number and returns responses; by default the
+    service at ``url`` is asked.
+    """
+    work = new_work_dir(spark, "ingest_with_retries")
+    audit, analytic = _stores(spark, root, store_dir or work)
+    locations = read_table(spark, root, "locations")
+
+    def ask(requests: DataFrame, attempt: int) -> DataFrame:
+        # Ids of different attempts lie far apart.
+        return fetch_payloads(requests, url, first_payload_id=attempt << 44)
+
+    return jobs.ingest_with_retries(plan_requests(spark, root, as_of), fetch or ask, locations, audit, analytic, work, retries, pause_s)
+
+
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily mart after the run's batch, recomputing only the touched months."""
     work = new_work_dir(spark, "incremental_refresh")
@@ -398,6 +476,15 @@ def stream_extreme_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _live_observations(spark, root, "stream_alerts").alerts_view()
 
 
+def stream_extreme_alert_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that each ingest day raised, revised or withdrew while observations stream in."""
+    from meteospark.streaming.live import AlertChangeLog, stream_table
+
+    log = AlertChangeLog(spark, new_work_dir(spark, "stream_alert_changes"))
+    log.run(stream_table(spark, root, "observations", OBSERVATIONS, max_files_per_trigger=1))
+    return log.view()
+
+
 def stream_city_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per city newest ingest time, newest hour and row count, kept current from a stream."""
     from meteospark.streaming.live import LiveCityFreshness, stream_table

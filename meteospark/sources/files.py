@@ -36,6 +36,12 @@ def create(spark: SparkSession, path: str) -> bool:
     return fs.createNewFile(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    fs, where = _at(spark, path)
+    fs.delete(where, True)
+
+
 def children(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, length and time of change of what a folder holds; empty if there is none."""
     fs, where = _at(spark, path)

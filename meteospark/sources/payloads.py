@@ -6,7 +6,9 @@ Each payload is judged on its own; the first reason that applies wins:
     unknown_location  location_id is not configured
     transport_error   no HTTP status (the request never got a response)
     http_error        status other than 200
-    invalid_json      body missing, not JSON, or not a JSON object
+    invalid_json      body missing, not JSON, not a JSON object, or with an element in a
+                      numeric array that is neither a finite number, null nor the token NaN;
+                      weather codes must be whole and fit 32 bits
     missing_hourly    no ``hourly`` object, or one of the six arrays is absent
     unequal_lengths   the six arrays differ in length
     bad_time          a time element is not a valid 'YYYY-MM-DDTHH:MM'
@@ -103,6 +105,19 @@ def _json_reason(body: Column) -> Column:
     )
 
 
+def _unusable_number(body: Column, hourly: Column) -> Column:
+    """Whether a numeric array holds what a lenient parser takes for a number.
+
+    That is an infinite value, a broken weather code, or NaN in quotes; only bodies with such
+    a string are parsed again to see where it stands.
+    """
+    infinite = _any([F.exists(hourly[a], lambda x: F.abs(x) == float("inf")) for a in NUMERIC_ARRAYS])
+    broken_code = F.exists(hourly["weathercode"], lambda x: ~F.isnan(x) & ((x != F.rint(x)) | (F.abs(x) > 2**31 - 1)))
+    members = F.from_json(F.from_json(body, _OUTER, _JSON_OPTIONS)["hourly"], T.MapType(T.StringType(), T.StringType()), _JSON_OPTIONS)
+    quoted = F.when(body.contains('"NaN"'), _any([members[a].contains('"') for a in NUMERIC_ARRAYS]))
+    return F.coalesce(infinite, F.lit(False)) | F.coalesce(broken_code, F.lit(False)) | F.coalesce(quoted, F.lit(False))
+
+
 def classify(payloads: DataFrame, locations: DataFrame, partitions: int | None = None) -> DataFrame:
     """Payloads with the configured place, the typed ``hourly`` arrays and ``reason``.
 
@@ -133,6 +148,7 @@ def classify(payloads: DataFrame, locations: DataFrame, partitions: int | None =
             typed[CORRUPT].isNull(),
             hourly.isNotNull(),
             *[hourly[a].isNotNull() for a in ARRAYS],
+            ~_unusable_number(F.col("body"), hourly),
         ]
     )
     n = F.size(hourly["time"])

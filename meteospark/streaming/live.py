@@ -28,6 +28,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meteospark.functions.severity import DEFAULT_RULES, severity_level
 from meteospark.functions.weather import calendar_parts, describe_code, nan_to_null, year_month
 from meteospark.operators.dedup import latest_by_key
 from meteospark.operators.store import Store
@@ -174,16 +175,95 @@ class LiveObservations:
         return models.extreme_events(self.daily_view())
 
 
-def _stage_rows(rows: DataFrame) -> DataFrame:
-    """Staging columns for newest-version rows (NaN as NULL, calendar, label)."""
+def _stage_rows(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Staging columns for newest-version rows (NaN as NULL, calendar, label), after those in ``by``."""
     cleaned = rows.withColumns({m: nan_to_null(m) for m in MEASURES})
     return (
         cleaned.withColumns(calendar_parts("recorded_at"))
         .withColumn("weather_description", describe_code("weather_code"))
-        .select(*models.STAGING_COLUMNS)
+        .select(*by, *models.STAGING_COLUMNS)
     )
 
 
+class AlertChangeLog:
+    """Logs which extreme-weather alerts each ingest day raised, revised or withdrew.
+
+    Rows arrive by ingest day, in order; a micro-batch may hold several days.  The newest
+    versions of each hour are kept by micro-batch.  For every calendar day that new rows touch,
+    the daily summary is worked out as it was known after each ingest day and before the first,
+    all in one pass, and neighbouring alerts are compared.  Versions and changes are written
+    under the micro-batch's number, so one that is repeated after a stop replaces its own rows.
+    """
+
+    KNOWN = "batch_date"
+    BEFORE = "0001-01-01"
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.versions_path = os.path.join(work_dir, "versions")
+        self.log_path = os.path.join(work_dir, "alert_changes")
+        self.checkpoint = os.path.join(work_dir, "checkpoint")
+
+    def process(self, arrived: DataFrame, batch_id: int) -> None:
+        known, day = self.KNOWN, F.to_date("recorded_at").alias("record_date")
+        tag = {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
+        newest = latest_by_key(arrived.withColumn(known, F.to_date("ingested_at")), keys=("city", "recorded_at", known))
+        _write_batch(newest.withColumns(tag), self.versions_path, ("city", "recorded_at"))
+        if not _has_data(self.spark, self.versions_path):
+            return
+        versions = self.spark.read.parquet(self.versions_path)
+        own = versions.where(F.col(BATCH) == batch_id)
+        months = [r[0] for r in own.select(MONTH).distinct().collect()]
+        before = F.lit(self.BEFORE).cast("date")
+        dates = own.select("city", day, known).distinct()
+        touched = dates.select("city", "record_date").distinct()
+        dates = dates.unionByName(touched.withColumn(known, before))
+        earlier = versions.where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months)).select("*", day).join(touched, ["city", "record_date"], "left_semi")
+        held = own.select(*OBSERVATION_COLUMNS, known).unionByName(latest_by_key(earlier).withColumn(known, before).select(*OBSERVATION_COLUMNS, known))
+
+        # Each hour as known at each date: its newest version up to then.
+        hours = held.select("city", "recorded_at", day).distinct().join(dates, ["city", "record_date"]).drop("record_date")
+        so_far = Window.partitionBy("city", "recorded_at").orderBy(known)
+        version = F.last("version", ignorenulls=True).over(so_far)
+        as_known = (
+            hours.join(held.select("city", "recorded_at", known, F.struct(*OBSERVATION_COLUMNS).alias("version")), ["city", "recorded_at", known], "left")
+            .select(known, version.alias("version")).where(F.col("version").isNotNull()).select(known, "version.*")
+        )
+        daily = models.severity(models.daily_summary(_stage_rows(as_known, (known,)), (known,)))
+        flags = [r.name for r in DEFAULT_RULES]
+        alert = F.when(F.col("severity_score") > 0, F.struct(F.struct(*flags).alias("flags"), "severity_score")).alias("alert")
+
+        # A country that a day no longer has counts as a day without an alert.
+        key = ["city", "country", "record_date"]
+        alerts = daily.select(known, *key, alert)
+        every = alerts.select(*key).distinct().join(dates, ["city", "record_date"]).join(alerts, [known, *key], "left")
+        last = F.lag("alert").over(Window.partitionBy(*key).orderBy(known))
+        change = (
+            F.when(F.col("last").isNull() & F.col("alert").isNotNull(), "raised")
+            .when(F.col("last").isNotNull() & F.col("alert").isNull(), "withdrawn")
+            .when(F.col("last.flags") != F.col("alert.flags"), "revised")
+        )
+        changes = every.withColumn("last", last).where(F.col(known) > before).withColumn("change", change).where(F.col("change").isNotNull())
+        log = changes.select(
+            known, *key, "change", "alert.flags.*", "alert.severity_score", severity_level(F.col("alert.severity_score")).alias("severity_level"),
+            F.col("last.severity_score").alias("previous_score"),
+        )
+        _write_batch(log.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}), self.log_path, (known, *key))
+
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``."""
+        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
+
+    def view(self) -> DataFrame:
+        """All changes so far."""
+        flags = ", ".join(f"{r.name} boolean" for r in DEFAULT_RULES)
+        schema = f"batch_date date, city string, country string, record_date date, change string, {flags}, severity_score int, severity_level string, previous_score int"
+        if not _has_data(self.spark, self.log_path):
+            return self.spark.createDataFrame([], schema)
+        log = self.spark.read.parquet(self.log_path)
+        return log.drop(MONTH, BATCH)
+
+
 class LiveCityFreshness:
     """Per city: newest ingest time, newest hour and raw row count, as rows stream in.
 
@@ -217,6 +297,8 @@ class LiveCityFreshness:
         run_stream(agg.writeStream.outputMode("update").foreachBatch(write), self.checkpoint, trigger, self.spark, state_partitions)
 
     def view(self) -> DataFrame:
+        if not any(name.startswith(BATCH + "=") for name, _, _ in files.children(self.spark, self.path)):
+            return self.spark.createDataFrame([], "city string, newest_ingested_at timestamp_ntz, newest_recorded_at timestamp_ntz, raw_rows bigint")
         changes = self.spark.read.parquet(self.path)
         w = Window.partitionBy("city")
         latest = changes.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))

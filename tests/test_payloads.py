@@ -39,6 +39,12 @@ T2 = ["2024-07-02T00:00", "2024-07-02T01:00"]
 
 # (payload_id, location_id, http_status, error, body, expected reason)
 CASES = [
+    (101, 1, 200, None, body(T2, [1.0, 2.0], codes=[3.5, 3]), "invalid_json"),
+    (102, 1, 200, None, body(T2, [1.0, 2.0], codes=[3_000_000_000, 3]), "invalid_json"),
+    (103, 1, 200, None, body(T2, [1.0, 77.7], raw_numbers={"77.7": "Infinity"}), "invalid_json"),
+    (104, 1, 200, None, body(T2, [1.0, "-Infinity"]), "invalid_json"),
+    (105, 1, 200, None, body(T2, [1.0, 2.0], winds=["NaN", 1.0]), "invalid_json"),
+    (106, 1, 200, None, body(T2, [1.0, 2.0]).replace('{"latitude"', '{"note": "NaN", "latitude"'), None),
     (1, 1, 200, None, body(T2, [20.5, None]), None),
     (2, 99, 200, None, body(T2, [20.5, 21.0]), "unknown_location"),
     (3, 1, None, "read timed out", None, "transport_error"),
@@ -101,7 +107,7 @@ def test_parse(classified):
     by_id = {}
     for r in rows:
         by_id.setdefault(r.payload_id, []).append(r)
-    assert sorted(by_id) == [1, 15, 16]  # empty arrays give no rows and no rejection
+    assert sorted(by_id) == [1, 15, 16, 106]  # empty arrays give no rows and no rejection
     first = by_id[1]
     assert [r.position for r in first] == [0, 1]
     assert first[0].recorded_at == dt.datetime(2024, 7, 2, 0, 0)
