@@ -22,33 +22,35 @@ from pyspark.sql import types as T
 
 from meteospark.llm.components import connected_components
 from meteospark.llm.runtime import bounded, map_texts, ship_package, stored
+from meteospark.llm.segments import Bounded
 
 COORDINATES = 48
 MATCHES = 21
 WORDS = 5
 #: Shingles (8 bytes each) that one block of a cluster holds, about.
 BLOCK_SHINGLES = 2_000_000
-REMEMBERED = 500_000
 
 SKETCH = T.StructType(
     [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("signature", T.ArrayType(T.IntegerType()))]
 )
 #: Lower-cases the letters A to Z and leaves all other bytes.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_hashes: dict[bytes, int] = {}
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct hashes of the text's shingles, sorted."""
+def word_hash(word: bytes) -> int:
     import xxhash
 
+    return xxhash.xxh3_64_intdigest(word)
+
+
+_hashes = Bounded(word_hash)
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """The distinct hashes of the text's shingles, sorted."""
     words = (text or "").encode().translate(LOWER).split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_hashes) > REMEMBERED:
-        _hashes.clear()
-    for word in set(words).difference(_hashes):
-        _hashes[word] = xxhash.xxh3_64_intdigest(word)
     h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
     size = min(WORDS, len(words))
     mixed = np.zeros(len(h) - size + 1, np.uint64)

@@ -140,7 +140,8 @@ def apply_quality_rules(
     """
     group = F.coalesce(F.col(lang_col).cast("string"), F.lit("")) if lang_col else F.lit("")
     keyed = docs.select(F.struct(F.col(id_col).alias("id"), group.alias("lang")).alias("key"), F.col(text_col).alias("text"))
-    measured = stored(measure_documents(keyed, tokenizer_dir, id_col="key"), "quality").withColumns(
+    text = "key.id" + text_col.removeprefix(id_col) if text_col.startswith(id_col + ".") else "text"
+    measured = stored(measure_documents(keyed, tokenizer_dir, id_col="key", text_col=text), "quality").withColumns(
         {
             "base_failed": base_failed(),
             "group": F.when(F.col("key.lang") != "", F.concat(F.lit("lang "), "key.lang")).otherwise(F.concat(F.lit("script "), "script")),

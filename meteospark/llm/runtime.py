@@ -95,19 +95,21 @@ def map_texts(
     """One row per document: its id and what the function that ``make`` returns finds.
 
     The function gets a list of texts (None for null) and returns one list or Arrow array
-    for each of ``fields``.  Other columns of ``docs`` are neither read nor returned.
+    for each of ``fields``.  Other columns of ``docs`` are neither read nor returned.  The id
+    may be a struct that holds the text, as in ``row`` and ``row.text``; it is sent once then.
     """
     ship_package(docs.sparkSession)
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    inside = text_col.removeprefix(id_col + ".").split(".") if text_col.startswith(id_col + ".") else []
+    narrow = docs.select(F.col(id_col).alias("id"), *([] if inside else [F.col(text_col).alias("text")]))
     schema = T.StructType([T.StructField(id_col, narrow.schema["id"].dataType), *fields.fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches):
         found = make()
         for batch in batches:
-            for start, stop in slices(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                columns = [part.column(0), *found(part.column(1).to_pylist())]
+            texts = pc.struct_field(batch.column(0), inside) if inside else batch.column(1)
+            for start, stop in slices(texts):
+                columns = [batch.column(0).slice(start, stop - start), *found(texts.slice(start, stop - start).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)],
                     schema=arrow,

@@ -29,6 +29,33 @@ def segments(text: str) -> list[str]:
     return text.split(" ")
 
 
+#: Memory of a ``Bounded`` table, and what an entry takes besides its word.
+BOUND, ENTRY = 24 << 20, 150
+#: Longer words are worked out anew each time.
+LONGEST = 200
+
+#: White space of the split pattern, in runs too long for the library that applies it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class Bounded(dict):
+    """Values by word within a fixed number of bytes; forgets all when they are used up."""
+
+    def __init__(self, value: Callable):
+        super().__init__()
+        self.value, self.room = value, BOUND
+
+    def __missing__(self, word):
+        value = self.value(word)
+        if len(word) <= LONGEST:
+            self.room -= len(word) + ENTRY
+            if self.room < 0:
+                self.clear()
+                self.room = BOUND
+            self[word] = value
+        return value
+
+
 class Remembered(dict):
     """Codes by segment; forgets all when it holds too many."""
 
@@ -55,6 +82,24 @@ class ByteLevelEncoder:
         self.special = list(special)
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text; very long white space in it is encoded apart, with the same ids.
+
+        The pattern takes a run of white space in one piece, save for its last character if
+        text follows, which may belong to the next word; special strings end a text.
+        """
+        if len(text) < 10_000 or not LONG_SPACE.search(text):
+            return self._encode(text)
+        from array import array
+
+        out, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            ends = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            stop = run.end() - (not ends)
+            out += self._encode(text[at : run.start()]), array("I", self.encoding._encode_single_piece(text[run.start() : stop])).tobytes()
+            at = stop
+        return b"".join([*out, self._encode(text[at:])])
+
+    def _encode(self, text: str) -> bytes:
         from array import array
 
         if any(s in text for s in self.special):

@@ -99,3 +99,19 @@ def test_pieces_cover_documents_and_fill_sequences_without_gaps(docs):
     covered = sum(r.length for r in rows)
     assert covered == sum(r.doc_tokens for r in rows if r.start == 0)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n", "　", "\t\r"])
+def test_long_white_space_keeps_its_ids(space):
+    """Against the library of the same vocabulary that takes white space of any length."""
+    from tokenizers import Tokenizer
+
+    from meteospark.llm.runtime import vocabulary_file
+    from meteospark.llm.segments import byte_level
+
+    library = Tokenizer.from_str(vocabulary_file(None, "byte_bpe_50k.json").decode())
+    encoder = byte_level(vocabulary_file(None, "byte_bpe_50k.tiktoken"), (("<|endoftext|>", 50256),))
+    run = space * 12_000
+    for text in (run, "a" + run, run + "b c", "a " + run + "b" + run + "1", "x" + run + "<|endoftext|>" + run + "\x1c.", "a b" * 20_000):
+        assert encoder.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+    assert len(encoder.encode(space * 1_000_000)) > 0
