@@ -20,24 +20,24 @@ from meteospark.llm.toxicity import fit_toxicity_model, is_toxic, score_toxicity
 
 
 def with_row(docs: DataFrame) -> DataFrame:
-    """Texts and languages, with the whole document as the column ``row``.
+    """The whole document as the one column ``row``.
 
     It stands for the id in operators that return one row per id, so a verdict comes back
     with its document and no join has to find it, whatever the ids.
     """
-    return docs.select(F.struct("*").alias("row"), "text", "lang")
+    return docs.select(F.struct("*").alias("row"))
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality rules reject; null and empty texts are among them."""
-    return apply_quality_rules(with_row(docs), id_col="row").where("kept").select("row.*")
+    return apply_quality_rules(with_row(docs), lang_col="row.lang", id_col="row", text_col="row.text").where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents whose toxicity reaches the threshold of their language."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = fit_toxicity_model(docs, labels)
-    scored = score_toxicity(with_row(docs), model, id_col="row")
+    scored = score_toxicity(with_row(docs), model, id_col="row", text_col="row.text")
     return scored.where(~is_toxic(F.col("score"), F.col("row.lang"), model)).select("row.*")
 
 
