@@ -22,12 +22,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from meteospark.session import new_work_dir
 
 BATCH_BYTES = 4 << 20
+#: Rows that Spark sends to Python at once, unless the session says otherwise.  Its default, ten
+#: times as many, makes batches of long texts that take hundreds of megabytes off the heap.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Give every executor this package, once per application, as a zipped Python file."""
+    """Give every executor this package, once per application, as a zipped Python file.
+
+    Also sets the size of the batches that Python gets, where the session leaves it open.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
