@@ -18,6 +18,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,8 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 els
 POSTINGS = 400_000
 #: Rows of a run that leave a task together.
 ROWS = 20_000
-#: Pairs of sources whose corrections a task holds before it sends them on.
-PAIRS = 1_000_000
+#: Pairs of sources whose corrections a task works out at once.
+PAIRS = 500_000
 #: What probabilities are multiplied by.
 SCALE = 1_000_000_000
 
@@ -48,16 +49,21 @@ NAMES = POSTING.fieldNames()
 
 
 def runs_of_postings(docs: DataFrame, most: int = POSTINGS) -> DataFrame:
-    """Sorted runs of (lang, term, source) with occurrences and documents; keys may recur in other runs."""
+    """Runs of postings, sorted by term, with occurrences and documents; keys may recur in other runs."""
 
     def flush(index):
-        rows = sorted((lang, term, source, n, own[1][term]) for (lang, source), own in index.items() for term, n in own[0].items())
-        for at in range(0, len(rows), ROWS):
-            columns = list(zip(*rows[at : at + ROWS]))
-            terms = pa.array(columns[1], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), terms, pa.array(columns[2]), pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64())], names=NAMES
-            )
+        terms, counts, documents, groups = [], [], [], []
+        for group, (occurrences, found) in enumerate(index.values()):
+            terms += occurrences
+            counts += occurrences.values()
+            documents += map(found.__getitem__, occurrences)
+            groups += [group] * len(occurrences)
+        run = pa.table([pa.array(terms, pa.binary()), pa.array(groups, pa.int32()), pa.array(counts, pa.int64()), pa.array(documents, pa.int64())], names=["term", "group", "count", "documents"])
+        order = pc.sort_indices(run, [("term", "ascending"), ("group", "ascending")])
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*index))
+        for at in range(0, len(order), ROWS):
+            term, group, *numbers = (c.combine_chunks() for c in run.take(order[at : at + ROWS]).columns)
+            yield pa.RecordBatch.from_arrays([langs.take(group), term.cast(pa.string()), sources.take(group), *numbers], names=NAMES)
 
     def build(batches):
         index, held = defaultdict(lambda: (Counter(), Counter())), 0
@@ -84,25 +90,22 @@ def merged(runs: DataFrame) -> DataFrame:
     """One row for each (lang, term, source), from runs that come sorted by shard."""
 
     def merge(batches):
-        last, count, documents = None, 0, 0
+        last = None  # more of it may follow
         for batch in batches:
-            rows = []
-            for *key, n, found in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != last:
-                    if last:
-                        rows.append((*last, count, documents))
-                    last, count, documents = key, 0, 0
-                count += n
-                documents += found
-            yield batch_of(rows)
-        if last:
-            yield batch_of([(*last, count, documents)])
-
-    def batch_of(rows):
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if i < 3 else pa.int64()) for i, c in enumerate(columns)], names=NAMES)
-
-    shards = runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
+            columns = batch.columns if last is None else [pa.concat_arrays([a.cast(b.type), b]) for a, b in zip(last.columns, batch.columns)]
+            if not len(columns[0]):
+                continue
+            new = np.ones(len(columns[0]), bool)
+            new[1:] = np.any([pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns[:3]], axis=0)
+            first = np.flatnonzero(new)
+            sums = [pa.array(np.add.reduceat(c.to_numpy(), first)) for c in columns[3:]]
+            rows = pa.RecordBatch.from_arrays([*(c.take(pa.array(first)) for c in columns[:3]), *sums], names=NAMES)
+            last = rows.slice(len(first) - 1)
+            yield rows.slice(0, len(first) - 1)
+        if last is not None:
+            yield last
+
+    shards = runs.repartition("lang", "term").sortWithinPartitions("term", "lang", "source")
     return shards.mapInArrow(merge, POSTING)
 
 
@@ -119,40 +122,37 @@ def distance(p: Column, q: Column) -> Column:
 def shared_term_corrections(rows: DataFrame) -> DataFrame:
     """What terms in both sources of a pair add to its starting value; several partial sums a pair.
 
-    ``rows`` has one row per term: the language, and of each source that has the term its
-    name, its probability of the term, and that of terms it doesn't have.
+    ``rows`` has one list per term: of each source that has the term, its number, its
+    probability of the term, and that of terms it doesn't have.
     """
-    schema = "lang string, source string, item string, value long"
+
+    def f(a, b):
+        return (a - b) ** 2 // b
 
     def correct(batches):
-        sums: dict[tuple, int] = defaultdict(int)
         for batch in batches:
-            for lang, members in zip(*(c.to_pylist() for c in batch.columns)):
-                names = [m["source"] for m in members]
-                p, absent = (np.array([m[k] for m in members], np.int64) for k in ("p", "absent"))
-
-                def f(a, b):
-                    return (a[:, None] - b) ** 2 // b
-
-                # A block of rows at a time, so that a term of very many sources needs little memory.
-                for at in range(0, len(names), 256):
-                    own, own_absent = p[at : at + 256], absent[at : at + 256]
-                    values = f(own, p) - f(own, absent) - f(own_absent, p) + f(own_absent, absent)
-                    for name, line in zip(names[at : at + 256], values.tolist()):
-                        for other, value in zip(names, line):
-                            sums[lang, name, other] += value
-                    if len(sums) > PAIRS:
-                        yield batch_of(sums)
-                        sums.clear()
-        yield batch_of(sums)
-
-    def batch_of(sums):
-        columns = list(zip(*((*k, v) for k, v in sums.items() if k[1] != k[2]))) or [()] * 4
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.string() if i < 3 else pa.int64()) for i, c in enumerate(columns)], names=["lang", "source", "item", "value"]
-        )
-
-    return rows.mapInArrow(correct, schema)
+            members = batch.column(0)
+            number, p, absent = (members.flatten().field(i).to_numpy() for i in range(3))
+            sizes = np.diff(members.offsets.to_numpy())
+            # For each source in a term's list: where that list begins, and its length.
+            begins, lengths = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+            done, at = np.cumsum(lengths, dtype=np.int64), 0
+            while at < len(number):
+                # Some sources at a time with all that share a term with them.
+                stop = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + PAIRS)))
+                n = lengths[at:stop]
+                one = np.repeat(np.arange(at, stop), n)
+                other = np.repeat(begins[at:stop] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                one, other = one[apart := one != other], other[apart]
+                value = f(p[one], p[other]) - f(p[one], absent[other]) - f(absent[one], p[other]) + f(absent[one], absent[other])
+                order = np.lexsort((number[other], number[one]))
+                a, b = number[one][order], number[other][order]
+                first = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[: len(a)])
+                sums = np.add.reduceat(value[order], first) if len(first) else value
+                yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(sums)], names=["one", "other", "value"])
+                at = stop
+
+    return rows.mapInArrow(correct, "one long, other long, value long").groupBy("one", "other").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(
@@ -185,7 +185,8 @@ def source_divergence(
     of_source = kept.groupBy("lang", "source").agg(F.sum("count").alias("N"))
     groups = stored(
         own.select("lang", "source").distinct().join(of_source, ["lang", "source"], "left").join(of_language, "lang", "left").fillna(0, ["N", "V", "lang_N"])
-        .withColumn("absent", F.when(F.col("V") > 0, probability(F.lit(0), F.col("N"), F.col("V")))),
+        .withColumn("absent", F.when(F.col("V") > 0, probability(F.lit(0), F.col("N"), F.col("V"))))
+        .withColumn("number", F.monotonically_increasing_id()),
         "source_totals",
     )
     placed = kept.join(groups, ["lang", "source"]).withColumn("p", probability(F.col("count"), F.col("N"), F.col("V")))
@@ -206,8 +207,10 @@ def source_divergence(
         (F.col("terms") * (distance(F.col("other_absent"), F.col("p")) - distance(F.col("other_absent"), F.col("absent")))).alias("value"),
     )
     shared = shared_term_corrections(
-        placed.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "absent")).alias("members")).where(F.size("members") > 1).select("lang", "members")
+        placed.groupBy("lang", "term").agg(F.collect_list(F.struct("number", "p", "absent")).alias("members")).where(F.size("members") > 1).select("members")
     )
+    names = groups.select(F.col("number").alias("one"), "lang", "source"), groups.select(F.col("number").alias("other"), F.col("source").alias("item"))
+    shared = shared.join(names[0], "one").join(names[1], "other").select("lang", "source", "item", "value")
     compared = none_shared.unionByName(own_terms).unionByName(other_terms).unionByName(shared).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
