@@ -11,7 +11,7 @@ languages together, so a text's bytes are looked up and not searched for.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,11 +22,10 @@ from meteospark.llm.runtime import map_texts
 from meteospark.llm.sampling import sample_by_label
 
 ORDER = 4
-LETTER = re.compile(r"[^\W\d_]")
 PREDICTED = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 #: Starts every text, so that its first bytes have a context too.
 START = b"\n" * ORDER
-#: Texts are scored together until they hold so many bytes.
+#: Texts are scored together up to so many bytes, and longer ones in stretches.
 STEP = 1 << 17
 
 
@@ -34,6 +33,12 @@ def prepared(text: str) -> bytes:
     return START + text.lower().encode()
 
 
+def stretches(data: bytes) -> Iterator[bytes]:
+    """A prepared text in parts, each after the ``ORDER`` bytes that are its first context."""
+    for start in range(0, len(data) - ORDER, STEP):
+        yield data[start : start + STEP + ORDER]
+
+
 def grams(data: np.ndarray, length: int) -> np.ndarray:
     """The ``length`` bytes that end at each position from ``ORDER`` on, as one number."""
     out = np.zeros(len(data) - ORDER, np.uint64)
@@ -124,16 +129,28 @@ class ContextModel:
     def predict(self, texts: list[str | None]) -> list[list]:
         """Language and its posterior probability, given equal prior probabilities."""
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
-        rows = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
-        while rows:
-            held, size = [], 0
-            while rows and size < STEP:
-                held.append((i := rows.pop(), prepared(texts[i])))
-                size += len(held[-1][1])
-            for (i, _), total in zip(held, self._totals([t for _, t in held])):
-                best = int(total.argmin())
-                names[i] = self.languages[best]
-                scores[i] = float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum())
+        rows = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
+        totals = np.zeros((len(texts), len(self.languages)))
+
+        def add(held: list[tuple[int, bytes]]) -> None:
+            for (i, _), bits in zip(held, self._totals([part for _, part in held])):
+                totals[i] += bits
+
+        held, size = [], 0
+        for i in rows:
+            for part in stretches(prepared(texts[i])):
+                if held and size + len(part) > STEP:
+                    add(held)
+                    held, size = [], 0
+                held.append((i, part))
+                size += len(part)
+        if held:
+            add(held)
+        for i in rows:
+            total = totals[i]
+            best = int(total.argmin())
+            names[i] = self.languages[best]
+            scores[i] = float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum())
         return [names, scores]
 
 
@@ -155,7 +172,7 @@ def identify_language(docs: DataFrame, model: ContextModel, id_col: str = "doc_i
     """One row per document: its id, ``lang_pred`` and ``score``.
 
     Texts that are null or have no letter get ``und`` and a score of 0, as does every text
-    under a model that has learned no language.  Repeated rows are each predicted alike; an
+    under a model that has learned no language.  Very long texts are scored whole, in stretches.  Repeated rows are each predicted alike; an
     empty table gives an empty result; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

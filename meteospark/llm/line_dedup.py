@@ -40,6 +40,15 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
 
 
+def lines_of(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """``document``, the place ``at`` and the ``text`` of every line, after ``others``.
+
+    All else is worked out once for each document, before its lines become rows.
+    """
+    whole = docs.select(*others, document_key(id_col, text_col).alias("document"), F.split(text_col, "\n").alias("_lines"))
+    return whole.select(*[c for c in whole.columns if c != "_lines"], F.posexplode("_lines").alias("at", "text"))
+
+
 def shared_lines(docs: DataFrame, min_sites: int = 3, site_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that at least ``min_sites`` sites have: ``line`` (its key) and ``first``, the
     document and position of the occurrence to keep.
@@ -50,9 +59,7 @@ def shared_lines(docs: DataFrame, min_sites: int = 3, site_col: str = "source",
     """
     all_sites = docs.select(F.col(site_col).cast("string").alias("site")).where("site is not null").distinct().count()
     needed = F.when(F.col("text").rlike(FIVE_WORDS), min_sites).otherwise(max(min_sites, ceil(SHORT_LINE_SITES * all_sites)))
-    lines = docs.where(F.col(site_col).isNotNull()).select(
-        F.xxhash64(F.col(site_col).cast("string")).alias("site"), document_key(id_col, text_col).alias("document"), F.posexplode(F.split(text_col, "\n")).alias("at", "text")
-    )
+    lines = lines_of(docs.where(F.col(site_col).isNotNull()), id_col, text_col, F.xxhash64(F.col(site_col).cast("string")).alias("site"))
     lines = lines.where(F.col("text").rlike("[^ \\t\\x0B\\f\\r]")).select("site", "document", "at", line_key(F.col("text")).alias("line"), needed.alias("needed"))
     spread = lines.groupBy("line").agg(
         F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"),
@@ -86,7 +93,7 @@ def remove_shared_lines(
     """
     shared = stored(shared_lines(docs, min_sites, site_col, id_col, text_col), "shared_lines")
     key = document_key(id_col, text_col)
-    lines = docs.select(key.alias("document"), F.posexplode(F.split(text_col, "\n")).alias("at", "text")).select("document", "at", line_key(F.col("text")).alias("line"))
+    lines = lines_of(docs, id_col, text_col).select("document", "at", line_key(F.col("text")).alias("line"))
     repeats = lines.join(shared, "line").where(~F.struct("document", "at").eqNullSafe(F.col("first")))
     removed = stored(repeats.groupBy("document").agg(F.collect_set("at").alias("removed")), "repeated_lines")
     removed = bounded(removed, "removed")
@@ -94,6 +101,13 @@ def remove_shared_lines(
     # The whole row travels as one column, so none of its names can clash.
     rows = docs.select(F.struct("*").alias("row"), key.alias("document"))
     matched = rows.join(removed, rows["document"].eqNullSafe(removed["document"]), "left").select("row", "removed")
-    kept = F.filter(F.split(F.col("row")[text_col], "\n"), lambda line, at: ~F.array_contains("removed", at))
-    text = F.when(F.col("removed").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+
+    def rest(lines: Column) -> Column:
+        # A set difference of positions takes as long as there are lines, however many of them go.
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(places, lambda at: lines[at]), "\n")
+
+    # The lines are bound to a name, so that they aren't split again for every place.
+    kept = F.transform(F.array(F.split(F.col("row")[text_col], "\n")), rest)[0]
+    text = F.when(F.col("removed").isNull(), F.col("row")[text_col]).otherwise(kept)
     return matched.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

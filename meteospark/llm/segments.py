@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -18,10 +19,6 @@ BOUNDARY = re.compile("(?<=[^ ▁]) (?=[^ ▁])")
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Segments of which the codes are kept: about 130 MB in a Python process.
-REMEMBERED = 700_000
-
-
 def segments(text: str) -> list[str]:
     """The text cut at single spaces, which are left out."""
     if "  " in text or "▁" in text or text[:1] == " " or text[-1:] == " ":
@@ -29,8 +26,10 @@ def segments(text: str) -> list[str]:
     return text.split(" ")
 
 
-#: Memory of a ``Bounded`` table, and what an entry takes besides its word.
-BOUND, ENTRY = 24 << 20, 150
+#: Memory of a ``Bounded`` table, and what an entry takes besides its word and value.
+BOUND, ENTRY = 24 << 20, 70
+#: Memory for the codes of segments, most of which come up again and cost much to work out.
+SEGMENTS_BOUND = 96 << 20
 #: Longer words are worked out anew each time.
 LONGEST = 200
 
@@ -41,35 +40,21 @@ LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u2
 class Bounded(dict):
     """Values by word within a fixed number of bytes; forgets all when they are used up."""
 
-    def __init__(self, value: Callable):
+    def __init__(self, value: Callable, bound: int = BOUND):
         super().__init__()
-        self.value, self.room = value, BOUND
+        self.value, self.bound, self.room = value, bound, bound
 
     def __missing__(self, word):
         value = self.value(word)
         if len(word) <= LONGEST:
-            self.room -= len(word) + ENTRY
+            self.room -= sys.getsizeof(word) + sys.getsizeof(value) + ENTRY
             if self.room < 0:
                 self.clear()
-                self.room = BOUND
+                self.room = self.bound
             self[word] = value
         return value
 
 
-class Remembered(dict):
-    """Codes by segment; forgets all when it holds too many."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, segment: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[segment] = code = self.encode(segment)
-        return code
-
-
 class ByteLevelEncoder:
     """Ids of a byte-level vocabulary, as little-endian unsigned 32-bit integers."""
 

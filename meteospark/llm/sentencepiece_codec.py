@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from meteospark.llm.runtime import map_texts, vocabulary_file
-from meteospark.llm.segments import Remembered, segments
+from meteospark.llm.segments import SEGMENTS_BOUND, Bounded, segments
 
 SPACE = "▁"
 REMEMBERED_PAIRS = 1_000_000
@@ -55,7 +55,7 @@ class Codec:
         #: For each entry the longest other entry that it begins with, or NONE.
         self.shorter = [next((self.id[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.id), NONE) for p in self.piece]
         self.compatible: dict[int, bool] = {}
-        self.known = Remembered(self._segment)
+        self.known = Bounded(self._segment, SEGMENTS_BOUND)
 
     def merged(self, text: str) -> list[str]:
         """The entries that merging leaves of a short text."""

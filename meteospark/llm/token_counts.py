@@ -7,13 +7,14 @@ segments of a batch that aren't known yet are encoded together, each once.
 
 from __future__ import annotations
 
+import sys
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from meteospark.llm.runtime import map_texts, vocabulary_file
-from meteospark.llm.segments import REMEMBERED, segments
+from meteospark.llm.segments import ENTRY, LONGEST, SEGMENTS_BOUND, segments
 
 COUNTS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
@@ -26,14 +27,22 @@ class TokenCounter:
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.known: dict[str, int] = {}
+        self.held = 0
 
     def counts(self, texts: list[str]) -> list[int]:
-        if len(self.known) > REMEMBERED:
+        if self.held > SEGMENTS_BOUND:
             self.known.clear()
+            self.held = 0
         cut = [segments(t) for t in texts]
         new = list({s for parts in cut for s in parts if s not in self.known})
         self.known.update(zip(new, map(len, self.processor.encode(new, num_threads=1))))
-        return [sum(map(self.known.__getitem__, parts)) for parts in cut]
+        totals = [sum(map(self.known.__getitem__, parts)) for parts in cut]
+        for segment in new:
+            if len(segment) > LONGEST:
+                del self.known[segment]
+            else:
+                self.held += sys.getsizeof(segment) + ENTRY
+        return totals
 
 
 @lru_cache(maxsize=2)
