@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.functions import severity as S
 from meteospark.operators import audit as A
 from meteospark.operators import quality as Q
 from meteospark.operators.publication import Publication, changes
@@ -289,6 +290,51 @@ def publish_derived(daily: DataFrame, work_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
+def screened_marts(staged: DataFrame, work_dir: str) -> DataFrame:
+    """Build the marts without impossible readings; per distorted day, its values before and after.
+
+    Impossible readings are written to ``work_dir/quarantined_readings`` and count as missing;
+    their hours stay.  The four marts are written under their usual names.
+    """
+    staged = _write_read(staged, os.path.join(work_dir, STAGING_VIEW))
+    readings = staged.unpivot(["city", "country", "recorded_at", "record_date"], list(models.POSSIBLE), "column", "value")
+    wrong = None
+    for name in models.POSSIBLE:
+        here = (F.col("column") == name) & ~models.is_possible(name, F.col("value"))
+        wrong = here if wrong is None else wrong | here
+    quarantined = _write_read(readings.where(wrong), os.path.join(work_dir, "quarantined_readings"))
+
+    screened = staged.withColumns({name: F.when(models.is_possible(name, F.col(name)), F.col(name)) for name in models.POSSIBLE})
+    daily = _write_read(models.daily_summary(screened), os.path.join(work_dir, DAILY_TABLE), order_by=["city", "record_date"])
+    publish_derived(daily, work_dir)
+
+    key = ["city", "country", "record_date"]
+    days = quarantined.groupBy(*key).agg(F.count("*").alias("removed_readings"))
+
+    def on_those_days(rows: DataFrame, how: str) -> DataFrame:
+        same = None
+        for c in key:
+            equal = rows[c].eqNullSafe(days[c])
+            same = equal if same is None else same & equal
+        return rows.join(days, same, how)
+
+    def judged(summary: DataFrame, prefix: str) -> DataFrame:
+        scored = models.severity(summary)
+        level = S.severity_level("severity_score", with_normal=True)
+        return scored.select(*key, F.struct(F.col("avg_temp_c"), F.col("max_temp_c"), level.alias("severity_level")).alias(prefix))
+
+    before = judged(models.daily_summary(on_those_days(staged, "left_semi")), "before")
+    after = judged(on_those_days(daily, "left_semi"), "after")
+    both = before.withColumn("after", F.lit(None).cast(after.schema["after"].dataType)).unionByName(
+        after.withColumn("before", F.lit(None).cast(before.schema["before"].dataType))
+    )
+    counted = both.withColumn("removed_readings", F.lit(None).cast("bigint")).unionByName(days, allowMissingColumns=True)
+    # All three have one row per day, so one grouping brings them together.
+    found = counted.groupBy(*key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("removed_readings", "before", "after")])
+    compared = [F.col(f"{side}.{c}").alias(prefix + c) for c in ("avg_temp_c", "max_temp_c", "severity_level") for side, prefix in (("before", ""), ("after", "screened_"))]
+    return found.select(*key, "removed_readings", *compared)
+
+
 def transform_report(published: dict[str, DataFrame]) -> DataFrame:
     """Rows per published model.  Staging's count is the sum of daily record counts,
     which covers every staged row, so staging is not recomputed just to count it."""

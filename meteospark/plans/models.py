@@ -18,7 +18,7 @@ for the busiest place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions import rounding as R
@@ -70,24 +70,40 @@ EXTREME_DAILY_COLUMNS = [
 ]
 
 
+#: The least and greatest value that each measurement can have.
+POSSIBLE = {
+    "temperature_c": (-90.0, 60.0),
+    "humidity_pct": (0.0, 100.0),
+    "precipitation_mm": (0.0, None),
+    "wind_speed_kmh": (0.0, None),
+}
+
+
+def is_possible(measure: str, value: Column) -> Column:
+    """Whether a reading can be true; infinite ones can't, and missing ones are nothing to judge."""
+    least, most = POSSIBLE[measure]
+    within = value < float("inf") if most is None else value <= most
+    return value.isNull() | (value >= least) & within
+
+
 def with_calendar(df: DataFrame, ts: str = "recorded_at") -> DataFrame:
     """Adds record_date, record_hour, day_of_week (ISO), record_month, record_year."""
     return df.withColumns(calendar_parts(ts))
 
 
+def clean(versions: DataFrame, *others: str) -> DataFrame:
+    """The staging columns of chosen versions, after the columns named in ``others``."""
+    cleaned = versions.withColumns({m: nan_to_null(m) for m in MEASURES})
+    return with_calendar(cleaned).withColumn("weather_description", describe_code("weather_code")).select(*others, *STAGING_COLUMNS)
+
+
 def stage(observations: DataFrame) -> DataFrame:
     """Cleaned, labelled hourly rows: newest version per (city, recorded_at).
 
     NULL keys are dropped, NaN measurements become NULL, other values (glitches
     included) are kept, and each row gets calendar parts and a weather label.
     """
-    latest = latest_by_key(observations)
-    cleaned = latest.withColumns({m: nan_to_null(m) for m in MEASURES})
-    return (
-        with_calendar(cleaned)
-        .withColumn("weather_description", describe_code("weather_code"))
-        .select(*STAGING_COLUMNS)
-    )
+    return clean(latest_by_key(observations))
 
 
 def daily_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

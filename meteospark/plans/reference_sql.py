@@ -37,6 +37,9 @@ MODELS = {
     "store_gaps": ("plans/store_gaps.sql", []),
     "extreme_spells": ("plans/extreme_spells.sql", ["daily_severity"]),
     "forecast_accuracy": ("plans/forecast_accuracy.sql", ["latest_observations"]),
+    "unusual_days": ("plans/unusual_days.sql", ["mart_daily_weather_summary"]),
+    "restored_observations": ("operators/restore_analytic_from_audit.sql", []),
+    "features_as_known": ("plans/features_as_known.sql", ["mart_daily_weather_summary", "restored_observations"]),
     "payload_coverage": ("plans/payload_coverage.sql", ["audit_checked"]),
     "location_list": ("sources/location_list.sql", []),
     "plan_requests": ("sources/plan_requests.sql", []),
@@ -81,6 +84,8 @@ QUERIES = {
     "extreme_spells": "extreme_spells",
     "forecast_accuracy": "forecast_accuracy",
     "payload_coverage": "payload_coverage",
+    "unusual_days": "unusual_days",
+    "features_as_known": "features_as_known",
     "location_list": "location_list",
     "plan_requests": "plan_requests",
     "backfill_requests": "backfill_requests",

@@ -6,7 +6,7 @@ report touches the raw store, whose busiest place may hold a large share of rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.rounding import to_decimal
@@ -271,3 +271,28 @@ def forecast_accuracy(observations: DataFrame, latest: DataFrame, utc_offset_hou
         F.count_if(~F.col("said") & F.col("fell")).alias("rain_misses"),
         F.count_if(F.col("said") & ~F.col("fell")).alias("false_alarms"),
     )
+
+
+def _median(ordered: Column) -> Column:
+    """The median of a sorted array, the mean of the middle two for an even count; NULL if empty."""
+    n = F.size(ordered)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def unusual_days(daily: DataFrame, days: int = 28, least_days: int = 14, limit: float = 3.5) -> DataFrame:
+    """Days on which a measure was far from its city's own previous ``days`` days.
+
+    The distance from their median is counted in median absolute deviations, scaled so that
+    ``score`` reads like a number of standard deviations; a few glitches move neither.  Days
+    with fewer than ``least_days`` known days before them, or equal values only, aren't judged.
+    """
+    measures = ["avg_temp_c", "avg_humidity_pct", "avg_wind_speed_kmh"]
+    values = daily.unpivot(["city", "country", "record_date"], measures, "measure", "value").where(F.col("value").isNotNull())
+    before = Window.partitionBy("city", "country", "measure").orderBy(F.unix_date("record_date")).rangeBetween(-days, -1)
+    # A baseline holds one value a day at most.
+    judged = values.withColumn("_baseline", F.array_sort(F.collect_list("value").over(before))).where(F.size("_baseline") >= least_days)
+    judged = judged.withColumn("typical_value", _median(F.col("_baseline")))
+    judged = judged.withColumn("_off", F.array_sort(F.transform("_baseline", lambda v: F.abs(v - F.col("typical_value")))))
+    judged = judged.withColumn("spread", _median(F.col("_off"))).where(F.col("spread") > 0)
+    scored = judged.withColumn("score", F.lit(0.6745) * (F.col("value") - F.col("typical_value")) / F.col("spread"))
+    return scored.where(F.abs("score") > limit).select("city", "country", "record_date", "measure", "value", "typical_value", "spread", "score")

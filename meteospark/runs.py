@@ -123,6 +123,11 @@ def store_divergence(spark: SparkSession, root: str) -> DataFrame:
     return reports.store_divergence(read_table(spark, root, "audit_rows"), dedup(_observations(spark, root)))
 
 
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a city's temperature, humidity or wind was far from its previous four weeks."""
+    return reports.unusual_days(_daily(spark, root))
+
+
 def incomplete_days(spark: SparkSession, root: str) -> DataFrame:
     """City-days with fewer than 24 hourly records."""
     return reports.incomplete_days(_daily(spark, root))
@@ -351,6 +356,21 @@ def next_day_temperature(spark: SparkSession, root: str, test_from: dt.date = DE
     return predicted(_daily(spark, root), test_from, new_work_dir(spark, "next_day_temperature"))
 
 
+def features_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Features of each city and day as known when the day began, written for reuse."""
+    from meteospark.plans.features import features_as_known as known
+
+    versions = _observations(spark, root).unionByName(ST.restore_from_audit(read_table(spark, root, "audit_rows")).select(*OBSERVATION_COLUMNS))
+    path = os.path.join(new_work_dir(spark, "features_as_known"), "features")
+    known(versions, _daily(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def screened_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Marts without physically impossible readings; one row per day that these had distorted."""
+    return jobs.screened_marts(staging(spark, root), new_work_dir(spark, "screened_marts"))
+
+
 def compaction(spark: SparkSession, root: str) -> DataFrame:
     """The analytic store after month-by-month compaction.
 
