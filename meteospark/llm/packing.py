@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from meteospark.llm.runtime import ship_package, slices, vocabulary_file
 from meteospark.llm.segments import byte_level
 
-#: Remainders that a task holds before it packs them: at most 80 MB of ids.
-POOL = 20_000
+#: Remainders that a task holds before it packs them: at most 32 MB of ids.
+POOL = 8_000
 END_OF_TEXT = "<|endoftext|>"
 
 

@@ -26,6 +26,8 @@ BATCH_BYTES = 4 << 20
 #: times as many, makes batches of long texts that take hundreds of megabytes off the heap.
 BATCH_ROWS = 1000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: The same in bytes, for batches of very long texts; both bounds hold.
+BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: set[str] = set()
 
@@ -33,10 +35,11 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Give every executor this package, once per application, as a zipped Python file.
 
-    Also sets the size of the batches that Python gets, where the session leaves it open.
+    Also bounds the batches that Python gets, where the session leaves that open.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    for setting, value in ((BATCH_SETTING, BATCH_ROWS), (BYTES_SETTING, BATCH_BYTES)):
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, str(value))
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return

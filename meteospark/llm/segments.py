@@ -92,7 +92,7 @@ class ByteLevelEncoder:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def byte_level(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> ByteLevelEncoder:
-    """The encoder of a rank file, made once per Python process."""
+    """The encoder of a rank file; a Python process keeps the one it used last."""
     return ByteLevelEncoder(ranks, dict(special))
