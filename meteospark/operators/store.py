@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from meteospark.sources.schemas import AUDIT_ROWS, OBSERVATIONS
 
 PARTITION = "year_month"
 SORT_KEYS = ["city", "recorded_at"]
+#: Endings of the files, beside a store's folder, that say how far it has taken in its base table.
+BASE_BEGUN, BASE_TAKEN = "_base_begun", "_base_taken"
 
 
 def with_year_month(df: DataFrame, ts: str = "recorded_at") -> DataFrame:
@@ -61,13 +64,16 @@ def _months(spark: SparkSession, path: str) -> list[int | None]:
 
 
 class Store:
-    """A month-partitioned Parquet table at ``path``, optionally over a ``base`` table."""
+    """A month-partitioned Parquet table at ``path``, optionally over a ``base`` table.
+
+    Once the store has taken in its base, the base is no longer read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.base = base
+        self.base = None if base is not None and files.exists(spark, path + BASE_TAKEN) else base
 
     @property
     def columns(self) -> list[str]:
@@ -109,6 +115,18 @@ class Store:
         """Append rows (with the store's columns) in month folders, sorted by key."""
         _write_sorted(with_year_month(df.select(*self.columns)), self.path, "append")
 
+    def take_in_base(self) -> Store:
+        """Add the base table's rows to the store's own, once, so that all can be rewritten."""
+        if self.base is not None:
+            rows = self.base.select(*self.columns)
+            if not files.create(self.spark, self.path + BASE_BEGUN):
+                # An earlier attempt stopped, perhaps after it had added the rows.
+                rows = rows.exceptAll(self._folder().select(*self.columns))
+            self.ensure().append(rows)
+            files.create(self.spark, self.path + BASE_TAKEN)
+            self.base = None
+        return self
+
 
 def analytic_store(spark: SparkSession, path: str, base: DataFrame | None = None) -> Store:
     return Store(spark, path, OBSERVATIONS, base)
@@ -151,9 +169,20 @@ def _complete_copies(spark: SparkSession, work_dir: str) -> dict[str, tuple[int,
     return copies
 
 
-def compact(store: Store, work_dir: str, months: list[int | None] | None = None) -> DataFrame:
+def lost_months(store: Store, work_dir: str) -> set[int | None]:
+    """Months whose folder is gone because a rewrite stopped while it swapped in their copy."""
+    copies = {None if c == "null" else int(c) for c in _complete_copies(store.spark, work_dir)}
+    return copies - set(_months(store.spark, store.path))
+
+
+def compact(
+    store: Store, work_dir: str, months: list[int | None] | None = None, change: Callable[[DataFrame], DataFrame] = compacted
+) -> DataFrame:
     """Rewrite months (all by default), keeping the newest version of each key.
 
+    Another ``change`` of a month's rows can take the place of that; it needs a ``work_dir`` of
+    its own.
+
     Each month is first written whole to a folder of ``work_dir`` that is named for the
     files it was made from, then swapped in with a dynamic partition overwrite that
     replaces only that month's folder.  After a stop, a complete copy is used again only if
@@ -162,11 +191,11 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
     made by this call is removed and one left by an earlier call is marked, so a month that is
     removed from the store later stays away.  Compacting twice equals compacting once.
 
-    A store over a base table can't be compacted, since the base can't be rewritten: append
-    the base's rows to a store of its own first.
+    A store over a base table can't be compacted, since the base can't be rewritten: let it
+    take in the base first.
     """
     if store.base is not None:
-        raise ValueError("a store over a base table can't be compacted; append the base to it first")
+        raise ValueError("a store over a base table can't be compacted; let it take in the base first")
     spark = store.spark
     full = T.StructType([*store.schema.fields, T.StructField(PARTITION, T.IntegerType())])
     copies = _complete_copies(spark, work_dir)
@@ -182,7 +211,7 @@ def compact(store: Store, work_dir: str, months: list[int | None] | None = None)
         made_here = not files.exists(spark, marker)
         if made_here:
             cond = F.col(PARTITION).isNull() if month is None else F.col(PARTITION) == month
-            compacted(store.read().where(cond)).write.mode("overwrite").parquet(copy)
+            change(store.read().where(cond)).write.mode("overwrite").parquet(copy)
             files.create(spark, marker)
         _write_sorted(spark.read.schema(full).parquet(copy), store.path, "overwrite")
         if made_here:

@@ -37,6 +37,7 @@ MODELS = {
     "store_gaps": ("plans/store_gaps.sql", []),
     "extreme_spells": ("plans/extreme_spells.sql", ["daily_severity"]),
     "forecast_accuracy": ("plans/forecast_accuracy.sql", ["latest_observations"]),
+    "rename_places": ("plans/rename_places.sql", []),
     "unusual_days": ("plans/unusual_days.sql", ["mart_daily_weather_summary"]),
     "restored_observations": ("operators/restore_analytic_from_audit.sql", []),
     "features_as_known": ("plans/features_as_known.sql", ["mart_daily_weather_summary", "restored_observations"]),
@@ -85,6 +86,7 @@ QUERIES = {
     "forecast_accuracy": "forecast_accuracy",
     "payload_coverage": "payload_coverage",
     "unusual_days": "unusual_days",
+    "rename_places": "rename_places",
     "features_as_known": "features_as_known",
     "location_list": "location_list",
     "plan_requests": "plan_requests",

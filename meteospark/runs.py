@@ -22,6 +22,8 @@ from meteospark.operators.dedup import latest_by_key as dedup
 from meteospark.operators.publication import Publication
 from meteospark.operators.writers import writing
 from meteospark.plans import coverage, jobs, models, reports
+from meteospark.plans.renames import PLACES, names_with_outer_spaces
+from meteospark.plans.renames import rename_places as rename
 from meteospark.session import new_work_dir
 from meteospark.sources import files
 from meteospark.sources import payloads as P
@@ -162,7 +164,7 @@ def store_gaps(spark: SparkSession, root: str) -> DataFrame:
 def gap_requests(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """One request per month and active place with missing hours, for the days that enclose them."""
     _, analytic = _stores(spark, root, store_dir or new_work_dir(spark, "gap_requests"))
-    gaps = coverage.store_gaps(analytic.read(), read_table(spark, root, "locations"))
+    gaps = coverage.store_gaps(analytic.read(), _places(spark, root, store_dir))
     return gaps.where("active").drop("active").withColumn("timezone", F.lit(RQ.DEFAULT_TIMEZONE))
 
 
@@ -240,6 +242,17 @@ def audit_rejects(spark: SparkSession, root: str) -> DataFrame:
     return A.audit_rejects(_parsed(spark, root))
 
 
+def configuration(spark: SparkSession, store_dir: str) -> Publication:
+    """Corrected configurations, published beside the stores in ``store_dir``."""
+    return Publication(spark, os.path.join(store_dir, "configuration"))
+
+
+def _places(spark: SparkSession, root: str, store_dir: str | None) -> DataFrame:
+    """The configured places, as last corrected in ``store_dir``."""
+    corrected = configuration(spark, store_dir) if store_dir else None
+    return corrected.read(PLACES) if corrected and corrected.current() else read_table(spark, root, "locations")
+
+
 def published_marts(spark: SparkSession, store_dir: str) -> Publication:
     """The marts that refreshes publish beside the stores in ``store_dir``."""
     return Publication(spark, os.path.join(store_dir, "marts"))
@@ -295,7 +308,7 @@ def ingest_run(spark: SparkSession, root: str, store_dir: str | None = None) ->
     work = new_work_dir(spark, "ingest_run")
     audit, analytic = _stores(spark, root, store_dir or work)
     return jobs.ingest_run(
-        read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
+        read_table(spark, root, "api_payloads"), _places(spark, root, store_dir),
         audit, analytic, os.path.join(work, "run1"),
     )
 
@@ -332,7 +345,7 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_R
     work = new_work_dir(spark, "daily_refresh")
     audit, analytic = _stores(spark, root, store_dir or work)
     return jobs.daily_refresh(
-        read_table(spark, root, "api_payloads"), read_table(spark, root, "locations"),
+        read_table(spark, root, "api_payloads"), _places(spark, root, store_dir),
         audit, analytic, as_of, work, published_marts(spark, store_dir or work),
     )
 
@@ -397,6 +410,20 @@ def compact_months(spark: SparkSession, root: str, months: list[int] | None = No
     return ST.compact_months(store, work, months)
 
 
+def rename_places(spark: SparkSession, root: str, renames: DataFrame | None = None, store_dir: str | None = None) -> DataFrame:
+    """Correct city names in the configuration and both stores; one row per old name.
+
+    ``renames`` has ``old_city`` and ``new_city``; by default, configured names lose the spaces
+    at their ends.  ``store_dir`` holds the stores from one run to the next; later runs there
+    use the corrected configuration.  Without it the stores are new.
+    """
+    folder = store_dir or new_work_dir(spark, "rename_places")
+    audit, analytic = (store.take_in_base() for store in _stores(spark, root, folder))
+    places = _places(spark, root, folder)
+    wanted = names_with_outer_spaces(places) if renames is None else renames
+    return rename(wanted, places, audit, analytic, configuration(spark, folder), os.path.join(folder, "renames"))
+
+
 def fetch_run(
     spark: SparkSession,
     root: str,
@@ -415,7 +442,7 @@ def fetch_run(
     work = new_work_dir(spark, "fetch_run")
     audit, analytic = _stores(spark, root, store_dir or work)
     planned = plan_requests(spark, root, as_of) if requests is None else requests
-    return jobs.fetch_run(planned, url, read_table(spark, root, "locations"), audit, analytic, work, transport, pause_s=pause_s)
+    return jobs.fetch_run(planned, url, _places(spark, root, store_dir), audit, analytic, work, transport, pause_s=pause_s)
 
 
 def backfill_gaps(
@@ -429,7 +456,7 @@ def backfill_gaps(
     work = new_work_dir(spark, "backfill_gaps")
     audit, analytic = _stores(spark, root, store_dir or work)
     planned = gap_requests(spark, root, store_dir) if requests is None else requests
-    return jobs.fill_gaps(planned, url, read_table(spark, root, "locations"), audit, analytic, work, transport, pause_s=pause_s)
+    return jobs.fill_gaps(planned, url, _places(spark, root, store_dir), audit, analytic, work, transport, pause_s=pause_s)
 
 
 def ingest_with_retries(
@@ -449,7 +476,7 @@ def ingest_with_retries(
     """
     work = new_work_dir(spark, "ingest_with_retries")
     audit, analytic = _stores(spark, root, store_dir or work)
-    locations = read_table(spark, root, "locations")
+    locations = _places(spark, root, store_dir)
 
     def ask(requests: DataFrame, attempt: int) -> DataFrame:
         # Ids of different attempts lie far apart.
