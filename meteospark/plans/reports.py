@@ -279,6 +279,11 @@ def _median(ordered: Column) -> Column:
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
+def _worked_out(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once per row, however often later columns and filters use it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def unusual_days(daily: DataFrame, days: int = 28, least_days: int = 14, limit: float = 3.5) -> DataFrame:
     """Days on which a measure was far from its city's own previous ``days`` days.
 
@@ -290,9 +295,10 @@ def unusual_days(daily: DataFrame, days: int = 28, least_days: int = 14, limit:
     values = daily.unpivot(["city", "country", "record_date"], measures, "measure", "value").where(F.col("value").isNotNull())
     before = Window.partitionBy("city", "country", "measure").orderBy(F.unix_date("record_date")).rangeBetween(-days, -1)
     # A baseline holds one value a day at most.
-    judged = values.withColumn("_baseline", F.array_sort(F.collect_list("value").over(before))).where(F.size("_baseline") >= least_days)
-    judged = judged.withColumn("typical_value", _median(F.col("_baseline")))
-    judged = judged.withColumn("_off", F.array_sort(F.transform("_baseline", lambda v: F.abs(v - F.col("typical_value")))))
-    judged = judged.withColumn("spread", _median(F.col("_off"))).where(F.col("spread") > 0)
+    known = values.withColumn("_before", F.collect_list("value").over(before)).where(F.size("_before") >= least_days)
+    judged = _worked_out(known, "_baseline", F.sort_array("_before"))
+    judged = _worked_out(judged, "typical_value", _median(F.col("_baseline")))
+    judged = _worked_out(judged, "_off", F.sort_array(F.transform("_baseline", lambda v: F.abs(v - F.col("typical_value")))))
+    judged = _worked_out(judged, "spread", _median(F.col("_off"))).where(F.col("spread") > 0)
     scored = judged.withColumn("score", F.lit(0.6745) * (F.col("value") - F.col("typical_value")) / F.col("spread"))
     return scored.where(F.abs("score") > limit).select("city", "country", "record_date", "measure", "value", "typical_value", "spread", "score")

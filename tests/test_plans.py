@@ -41,6 +41,11 @@ def test_daily_summary_has_two_exchanges(spark, small_root):
     assert "WindowGroupLimit" in plan  # versions trimmed before the shuffle
 
 
+def test_unusual_days_work_out_each_median_once(spark, small_root):
+    plan = plan_text(runs.unusual_days(spark, small_root))
+    assert plan.count("lambdafunction(abs(") == 1
+
+
 def test_month_reads_prune_store_folders(spark, small_root):
     obs = read_table(spark, small_root, "observations")
     store = ST.analytic_store(spark, os.path.join(new_work_dir(spark, "prune"), "store")).ensure()
