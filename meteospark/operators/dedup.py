@@ -5,11 +5,11 @@ The analytic store is append-only: every fetch appends its hours again, so one
 the row with the greatest version column, whole row, as a background merge of a
 replacing table would.
 
-Plan: ``row_number() = 1`` over a window partitioned by the key.  Spark plans this
-as a *partial* ``WindowGroupLimit`` before the shuffle and a final one after it, so
-each map task forwards at most one row per key it holds.  A hot key with millions of
-versions therefore never reaches one reducer whole; it arrives as at most one row
-per map partition.
+Plan: rows are shuffled by key, then ``row_number() = 1`` over a window partitioned by
+the key.  Trimming versions before the shuffle would save little, since rows are stored
+as they were fetched and a file rarely holds an hour twice, but each task would have to
+sort all rows of the files it reads.  After the shuffle, tasks are of even size whatever
+the files look like, and a key with very many versions is sorted on disk.
 """
 
 from __future__ import annotations
@@ -43,9 +43,11 @@ def latest_by_key(
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    w = Window.partitionBy(*keys).orderBy(*version_order(version, tie_break))
+    # Led by a number that hardly two keys share, the sort seldom has to compare texts.
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*version_order(version, tie_break))
     return (
         df.where(not_null)
+        .repartition(*keys)
         .withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")

@@ -38,7 +38,9 @@ def test_no_python_and_no_single_partition_windows(spark, small_root, query):
 def test_daily_summary_has_two_exchanges(spark, small_root):
     plan = plan_text(runs.daily_summary(spark, small_root))
     assert plan.count("Exchange hashpartitioning") == 2
-    assert "WindowGroupLimit" in plan  # versions trimmed before the shuffle
+    assert "WindowGroupLimit" in plan  # only the newest version goes through the window
+    # Sorting before the first shuffle would hold all rows of the files a task reads.
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")
 
 
 def test_unusual_days_work_out_each_median_once(spark, small_root):
