@@ -1,14 +1,10 @@
 """Structured Streaming jobs: live newest versions, daily summary, alerts, freshness, ingest.
 
 Observation rows may arrive in any order, with revisions of an hour up to a month
-late and older versions after newer ones.  ``LiveObservations`` keeps the newest
-version of every (city, recorded_at) in Spark's state store: a streaming aggregation
-holds the preferred version seen so far (``min_by`` over an order key that puts the
-newest ``ingested_at`` first and breaks ties like ``latest_by_key``).  Each micro-batch
-emits the keys it touched.  The ``foreachBatch`` sink appends, under the batch id
-(partitions replaced on replay, so replays are idempotent):
-
-``latest_changes``  the current version of every touched key;
+late and older versions after newer ones.  ``LiveObservations`` appends, per micro-batch
+and under its id (partitions replaced on replay, so replays are idempotent):
+
+``latest_changes``  the newest version among the batch's rows of every key it touched;
 ``daily_changes``   the recomputed daily rows of every touched day, from all its keys.
 
 The views read them back: the newest version per key, and per (city, record_date)
@@ -17,15 +13,19 @@ drops its old row).  Extreme-weather alerts are the severity rules over the dail
 view: an alert raised for a day that later scores 0 or NULL disappears with the
 day's next revision.
 
+Earlier versions are read again only for the months that a micro-batch touches.  That is
+cheap for new rows, but not for a backlog cut into many micro-batches, so a scheduled run
+takes up all that has arrived in one.
+
 No watermark is set: the stream may deliver rows in any order, and a watermark would
-drop legitimate late revisions.  State is one row per key.
+drop legitimate late revisions.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.severity import DEFAULT_RULES, severity_level
@@ -94,25 +94,6 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return any(name.startswith(MONTH + "=") for name, _, _ in files.children(spark, path))
 
 
-def preference_key() -> Column:
-    """Order key whose minimum is the version ``latest_by_key`` keeps.
-
-    Newest ``ingested_at`` first (as negated microseconds, taken from its parts so that no time zone affects them),
-    then the tie-break columns ascending with NaN and NULL last.
-    """
-    at = F.col("ingested_at")
-    seconds = F.datediff(F.to_date(at), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
-    micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
-    fields = [F.col("ingested_at").isNull().cast("int"), -micros]
-    for name in (*MEASURES, "weather_code", "country", "latitude", "longitude"):
-        rank = F.when(F.col(name).isNull(), F.lit(2))
-        if name in (*MEASURES, "latitude", "longitude"):
-            rank = rank.when(F.isnan(name), F.lit(1))
-        rank = rank.otherwise(F.lit(0))
-        fields += [rank, F.when(rank == 0, F.col(name))]
-    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
-
-
 class LiveObservations:
     """Keeps newest versions and the daily mart current as observation rows stream in."""
 
@@ -122,26 +103,23 @@ class LiveObservations:
         self.daily_path = os.path.join(work_dir, "daily_changes")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
-    @staticmethod
-    def newest_state(stream: DataFrame) -> DataFrame:
-        """Streaming aggregation: the preferred version of every (city, recorded_at)."""
-        keyed = stream.where(F.col("city").isNotNull() & F.col("recorded_at").isNotNull())
-        return keyed.groupBy("city", "recorded_at").agg(F.min_by(F.struct(*OBSERVATION_COLUMNS), preference_key()).alias("r"))
-
     # -- one micro-batch ---------------------------------------------------------------
 
-    def process(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the touched keys' current versions and their days' rows under ``batch_id``."""
+    def process(self, arrived: DataFrame, batch_id: int) -> None:
+        """Write the touched keys' newest versions and their days' rows under ``batch_id``."""
         tag = {MONTH: year_month("recorded_at"), BATCH: F.lit(batch_id).cast("long")}
-        _write_batch(changed.select("r.*").withColumns(tag), self.latest_path, ("city", "recorded_at"))
+        _write_batch(latest_by_key(arrived.select(*OBSERVATION_COLUMNS)).withColumns(tag), self.latest_path, ("city", "recorded_at"))
         if not _has_data(self.spark, self.latest_path):
             return
-        log = self.spark.read.parquet(self.latest_path).where(F.col(BATCH) <= batch_id)
-        own = log.where(F.col(BATCH) == batch_id)
-        months = [r[0] for r in own.select(MONTH).distinct().collect()]
-        days = own.select("city", F.to_date("recorded_at").alias("_day")).distinct()
-        touched = log.where(F.col(MONTH).isin(months)).withColumn("_day", F.to_date("recorded_at")).join(days, ["city", "_day"], "left_semi")
-        daily = models.daily_summary(_stage_rows(latest_by_key(touched.select(*OBSERVATION_COLUMNS))))
+        log = self.spark.read.parquet(self.latest_path)
+        newest = log.where(F.col(BATCH) == batch_id).select(*OBSERVATION_COLUMNS, MONTH)
+        if batch_id > 0:
+            months = [r[0] for r in newest.select(MONTH).distinct().collect()]
+            day = F.to_date("recorded_at").alias("_day")
+            earlier = log.where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months)).select("*", day)
+            touched = earlier.join(newest.select("city", day).distinct(), ["city", "_day"], "left_semi")
+            newest = latest_by_key(newest.unionByName(touched.select(*newest.columns)))
+        daily = models.daily_summary(_stage_rows(newest))
         _write_batch(
             daily.withColumns({MONTH: year_month("record_date"), BATCH: F.lit(batch_id).cast("long")}),
             self.daily_path,
@@ -150,10 +128,9 @@ class LiveObservations:
 
     # -- running and views -------------------------------------------------------------
 
-    def run(self, stream: DataFrame, trigger: dict | None = None, state_partitions: int | None = None) -> None:
-        """Run the stream; see ``run_stream`` for ``trigger`` and ``state_partitions``."""
-        writer = self.newest_state(stream).writeStream.outputMode("update").foreachBatch(self.process)
-        run_stream(writer, self.checkpoint, trigger, self.spark, state_partitions)
+    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``."""
+        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
