@@ -178,6 +178,7 @@ class AlertChangeLog:
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.versions_path = os.path.join(work_dir, "versions")
+        self.alerts_path = os.path.join(work_dir, "alerts_as_known")
         self.log_path = os.path.join(work_dir, "alert_changes")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
@@ -198,21 +199,22 @@ class AlertChangeLog:
         earlier = versions.where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months)).select("*", day).join(touched, ["city", "record_date"], "left_semi")
         held = own.select(*OBSERVATION_COLUMNS, known).unionByName(latest_by_key(earlier).withColumn(known, before).select(*OBSERVATION_COLUMNS, known))
 
-        # Each hour as known at each date: its newest version up to then.
-        hours = held.select("city", "recorded_at", day).distinct().join(dates, ["city", "record_date"]).drop("record_date")
-        so_far = Window.partitionBy("city", "recorded_at").orderBy(known)
-        version = F.last("version", ignorenulls=True).over(so_far)
-        as_known = (
-            hours.join(held.select("city", "recorded_at", known, F.struct(*OBSERVATION_COLUMNS).alias("version")), ["city", "recorded_at", known], "left")
-            .select(known, version.alias("version")).where(F.col("version").isNotNull()).select(known, "version.*")
-        )
+        # Each version holds from its own date until its hour's next one.  A day's hours meet
+        # its dates in one task, which sums them up before anything is shuffled again.
+        until = F.lead(known).over(Window.partitionBy("city", "recorded_at").orderBy(known))
+        spans = held.select(*OBSERVATION_COLUMNS, day, F.coalesce(known, before).alias("_since"), until.alias("_until"))
+        holds = (F.col("_since") <= F.col(known)) & (F.col("_until").isNull() | (F.col(known) < F.col("_until")))
+        as_known = spans.join(dates, ["city", "record_date"]).where(holds).select(known, *OBSERVATION_COLUMNS)
         daily = models.severity(models.daily_summary(_stage_rows(as_known, (known,)), (known,)))
         flags = [r.name for r in DEFAULT_RULES]
         alert = F.when(F.col("severity_score") > 0, F.struct(F.struct(*flags).alias("flags"), "severity_score")).alias("alert")
 
         # A country that a day no longer has counts as a day without an alert.
         key = ["city", "country", "record_date"]
-        alerts = daily.select(known, *key, alert)
+        # Used twice below, so written once; a repeated micro-batch writes it anew.
+        alerts_path = os.path.join(self.alerts_path, f"{BATCH}={batch_id}")
+        daily.select(known, *key, alert).write.mode("overwrite").parquet(alerts_path)
+        alerts = self.spark.read.parquet(alerts_path)
         every = alerts.select(*key).distinct().join(dates, ["city", "record_date"]).join(alerts, [known, *key], "left")
         last = F.lag("alert").over(Window.partitionBy(*key).orderBy(known))
         change = (

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meteospark import runs
 from meteospark.functions.severity import DEFAULT_RULES
 from meteospark.plans import models
 from meteospark.sources.schemas import OBSERVATIONS
@@ -68,3 +69,13 @@ def test_an_alert_is_raised_revised_withdrawn_and_raised_again(spark, tmp_path):
 def test_freshness_of_nothing(spark, tmp_path):
     live = LiveCityFreshness(spark, str(tmp_path))
     assert live.view().collect() == []
+
+
+def test_an_ingest_day_in_several_files_gives_one_change(spark, tmp_path):
+    def row(hour, wind):
+        return ("Testville", "Testland", 1.0, 2.0, dt.datetime(2024, 7, 1, hour), 45.0, 50.0, 0.0, wind, 1, dt.datetime(2024, 7, 2, hour))
+
+    for hour, wind in ((12, 5.0), (13, 200.0)):
+        spark.createDataFrame([row(hour, wind)], OBSERVATIONS).coalesce(1).write.mode("append").parquet(str(tmp_path / "observations.parquet"))
+    found = runs.stream_extreme_alert_changes(spark, str(tmp_path)).collect()
+    assert [(r.batch_date.day, r.change, r.is_high_wind or r.is_storm_day) for r in found] == [(2, "raised", True)]
