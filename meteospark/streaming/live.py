@@ -94,6 +94,13 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return any(name.startswith(MONTH + "=") for name, _, _ in files.children(spark, path))
 
 
+def _shared_months(spark: SparkSession, path: str) -> list[int]:
+    """Months that several micro-batches wrote; any other holds each of its keys from one only."""
+    months = [name for name, _, _ in files.children(spark, path) if name.startswith(MONTH + "=")]
+    batches = {m: [n for n, _, _ in files.children(spark, os.path.join(path, m)) if n.startswith(BATCH + "=")] for m in months}
+    return [int(m.partition("=")[2]) for m in months if len(batches[m]) > 1]
+
+
 class LiveObservations:
     """Keeps newest versions and the daily mart current as observation rows stream in."""
 
@@ -144,8 +151,9 @@ class LiveObservations:
             return models.daily_summary(_stage_rows(self.spark.createDataFrame([], OBSERVATIONS)))
         daily = self.spark.read.parquet(self.daily_path)
         w = Window.partitionBy("city", "record_date")
-        current = daily.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))
-        return current.select(*models.DAILY_COLUMNS)
+        shared = F.col(MONTH).isin(_shared_months(self.spark, self.daily_path))
+        current = daily.where(shared).withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last"))
+        return daily.where(~shared).select(*models.DAILY_COLUMNS).unionByName(current.select(*models.DAILY_COLUMNS))
 
     def alerts_view(self) -> DataFrame:
         """Current extreme-weather alerts: the severity rules over the daily view."""

@@ -111,6 +111,24 @@ def test_restart_resumes_without_loss(spark, shuffled_stream_root, obs):
     assert rows(again.latest_view()) == rows(latest_by_key(obs))
 
 
+def test_views_shuffle_only_months_with_several_batches(spark, shuffled_stream_root, obs):
+    job = LiveObservations(spark, new_work_dir(spark, "single-live"))
+    job.run(stream_table(spark, shuffled_stream_root, "observations", OBSERVATIONS))
+    latest, alerts = job.latest_view(), job.alerts_view()
+    for view in (alerts,):
+        assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
+    assert rows(latest) == rows(latest_by_key(obs))
+    assert rows(alerts) == rows(models.extreme_events(models.daily_summary(models.stage(obs))))
+    # One more hour, made up, in a month of its own and one in a month that is there already.
+    more = obs.where("city is not null and recorded_at is not null").limit(1)
+    more = more.withColumn("ingested_at", F.expr("ingested_at + interval 900 days"))
+    more = more.unionByName(more.withColumn("recorded_at", F.expr("recorded_at + interval 4000 days")))
+    more = spark.createDataFrame(more.collect(), OBSERVATIONS)
+    job.process(more, 1)
+    assert rows(job.latest_view()) == rows(latest_by_key(obs.unionByName(more)))
+    assert rows(job.daily_view()) == rows(models.daily_summary(models.stage(obs.unionByName(more))))
+
+
 def test_city_freshness(spark, shuffled_stream_root, obs):
     job = LiveCityFreshness(spark, new_work_dir(spark, "fresh-live"))
     job.run(stream_table(spark, shuffled_stream_root, "observations", OBSERVATIONS, max_files_per_trigger=1))
