@@ -143,7 +143,10 @@ class LiveObservations:
         """Newest version of every (city, recorded_at) seen so far."""
         if not _has_data(self.spark, self.latest_path):
             return self.spark.createDataFrame([], OBSERVATIONS)
-        return latest_by_key(self.spark.read.parquet(self.latest_path).select(*OBSERVATION_COLUMNS))
+        log = self.spark.read.parquet(self.latest_path)
+        shared = F.col(MONTH).isin(_shared_months(self.spark, self.latest_path))
+        single, several = (log.where(c).select(*OBSERVATION_COLUMNS) for c in (~shared, shared))
+        return single.unionByName(latest_by_key(several))
 
     def daily_view(self) -> DataFrame:
         """Current daily summary: per (city, record_date), the rows of its latest batch."""

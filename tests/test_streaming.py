@@ -115,7 +115,7 @@ def test_views_shuffle_only_months_with_several_batches(spark, shuffled_stream_r
     job = LiveObservations(spark, new_work_dir(spark, "single-live"))
     job.run(stream_table(spark, shuffled_stream_root, "observations", OBSERVATIONS))
     latest, alerts = job.latest_view(), job.alerts_view()
-    for view in (alerts,):
+    for view in (latest, alerts):
         assert "Exchange" not in view._jdf.queryExecution().executedPlan().toString()
     assert rows(latest) == rows(latest_by_key(obs))
     assert rows(alerts) == rows(models.extreme_events(models.daily_summary(models.stage(obs))))
