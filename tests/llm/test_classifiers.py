@@ -64,6 +64,24 @@ def test_languages_of_held_out_documents(spark, mid_root):
     assert np.mean([truth[r.doc_id] == r.lang_pred for r in held]) > 0.97
 
 
+def test_toxicity_is_learned_from_long_texts_and_from_every_part(spark):
+    # Invented texts: each of five made-up insults stands in texts of one length only.
+    insults = ["grobnak", "vulzit", "snarpel", "quodrim", "blixtor"]
+    words = "river stone letter window garden market winter silver morning paper people water house summer".split()
+    rows = []
+    for i in range(400):
+        text = np.random.default_rng(i).choice(words, 4000 if i % 5 == 0 else 30).tolist()
+        if i % 2:
+            text[3::4] = [insults[i % 5]] * len(text[3::4])
+        rows.append((i, " ".join(text), "en", None, i % 2))
+    docs = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    assert docs.where("length(text) > 20000").count() == 80
+    model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"), precision=None, part_characters=600_000)
+    new = [(i, f"river {w} stone {w} letter {w} window {w} garden", None, None) for i, w in enumerate([*insults, "paper"])]
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(new, SCHEMA), model).collect()}
+    assert all(scores[i] > 0.5 for i in range(5)) and scores[5] < 0.5
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(root, "labels.parquet")).collect()}
