@@ -43,6 +43,13 @@ def test_daily_summary_has_two_exchanges(spark, small_root):
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")
 
 
+def test_staging_sorts_only_after_its_shuffle(spark, small_root):
+    plan = plan_text(runs.staging(spark, small_root))
+    # Plans are printed from the result down, so what comes later runs earlier.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")
+
+
 def test_unusual_days_work_out_each_median_once(spark, small_root):
     plan = plan_text(runs.unusual_days(spark, small_root))
     assert plan.count("lambdafunction(abs(") == 1
