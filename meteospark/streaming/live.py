@@ -135,9 +135,13 @@ class LiveObservations:
 
     # -- running and views -------------------------------------------------------------
 
-    def run(self, stream: DataFrame, trigger: dict | None = None) -> None:
-        """Run the stream; see ``run_stream`` for ``trigger``."""
-        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger)
+    def run(self, stream: DataFrame, trigger: dict | None = None, state_partitions: int | None = None) -> None:
+        """Run the stream; see ``run_stream`` for ``trigger``.
+
+        ``state_partitions``, if given, is the number of shuffle partitions of its micro-batches.
+        """
+        own = self.spark if state_partitions else None
+        run_stream(stream.writeStream.foreachBatch(self.process), self.checkpoint, trigger, own, state_partitions)
 
     def latest_view(self) -> DataFrame:
         """Newest version of every (city, recorded_at) seen so far."""
