@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteospark.llm.language_id import ContextModel, fit_language_model, identify_language
 from meteospark.llm.quality import apply_quality_rules, repeated_words
 from meteospark.llm.queries import document_languages, document_toxicity
+from meteospark.llm.toxicity import _parts as labelled_parts
 from meteospark.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -82,6 +83,15 @@ def test_toxicity_is_learned_from_long_texts_and_from_every_part(spark):
     assert all(scores[i] > 0.5 for i in range(5)) and scores[5] < 0.5
 
 
+def test_labelled_texts_stay_rows_of_their_own_until_learned_from(spark):
+    rows = spark.createDataFrame([(i, "river stone", i % 2) for i in range(50)], "id long, text string, label int")
+    dealt = labelled_parts(rows, 3)
+    texts = dealt.withColumn("task", F.spark_partition_id()).collect()
+    # Two words and five places of padding, at four bytes each.
+    assert len(texts) == 50 and {len(r.words) for r in texts} == {28}
+    assert len({(r.part, r.task) for r in texts}) == len({r.part for r in texts}) == 3
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(root, "labels.parquet")).collect()}
