@@ -37,17 +37,23 @@ def latest_by_key(
     keys=KEYS,
     version: str = VERSION,
     tie_break=TIE_BREAK,
+    together=None,
 ) -> DataFrame:
-    """Newest version of every key, whole row; rows with a NULL key are dropped."""
+    """Newest version of every key, whole row; rows with a NULL key are dropped.
+
+    With ``together``, the first few of ``keys``, rows that agree in these are left in one task,
+    sorted by all keys.  A window over them then needs no shuffle or sort of its own.
+    """
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
     # Led by a number that hardly two keys share, the sort seldom has to compare texts.
-    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*version_order(version, tie_break))
+    sorted_by = keys if together else (F.xxhash64(*keys), *keys)
+    w = Window.partitionBy(*sorted_by).orderBy(*version_order(version, tie_break))
     return (
         df.where(not_null)
-        .repartition(*keys)
+        .repartition(*(together or keys))
         .withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")

@@ -28,9 +28,12 @@ def known_days(versions: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
     stored_on = F.to_date(F.col("ingested_at") + F.expr(LOCAL_AHEAD))
     since = F.greatest(F.lit(1), F.datediff(stored_on, F.to_date("recorded_at")) + 1)
     timed = versions.where(F.col("ingested_at").isNotNull()).withColumn("_since", since).where(F.col("_since") <= days_back)
+    # Led by a number that hardly two hours share, the sort seldom has to compare texts.
+    hour = ("_hour", "city", "recorded_at")
+    timed = timed.withColumn("_hour", F.xxhash64("city", "recorded_at"))
     # At most one version for each hour and day it counts from goes on, however many there are.
-    newest = latest_by_key(timed, ("city", "recorded_at", "_since"))
-    following = F.lead("_since", 1, days_back + 1).over(Window.partitionBy("city", "recorded_at").orderBy("_since"))
+    newest = latest_by_key(timed, (*hour, "_since"), together=hour)
+    following = F.lead("_since", 1, days_back + 1).over(Window.partitionBy(*hour).orderBy("_since"))
     valid = newest.withColumn("_until", following - 1)
     spread = valid.withColumn("days_later", F.explode(F.sequence("_since", "_until")))
     return models.daily_summary(models.clean(spread, "days_later"), by=("days_later",))

@@ -9,6 +9,7 @@ import pytest
 from meteospark import runs
 from meteospark.operators import store as ST
 from meteospark.plans import models, reports
+from meteospark.plans.features import known_days
 from meteospark.session import new_work_dir
 from meteospark.sources.tables import read_table
 
@@ -50,6 +51,13 @@ def test_staging_sorts_only_after_its_shuffle(spark, small_root):
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")
 
 
+def test_known_days_sort_versions_once(spark, small_root):
+    plan = plan_text(known_days(read_table(spark, small_root, "observations")))
+    # One shuffle for both windows, and one for the daily figures.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 1
+
+
 def test_unusual_days_work_out_each_median_once(spark, small_root):
     plan = plan_text(runs.unusual_days(spark, small_root))
     assert plan.count("lambdafunction(abs(") == 1
